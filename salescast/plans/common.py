@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.functions.columns import clamped_units, store_of_listing
 from salescast.operators.cleaning import current_rows
@@ -55,3 +56,16 @@ def current_daily(
         calendar_columns=calendar_columns,
     )
     return rows.withColumn("store_id", store_of_listing()).withColumn("units", clamped_units("sales"))
+
+
+def latest_sales_date(spark: SparkSession, data_dir: str):
+    """Latest date among current rows, as a Python ``date`` (None without rows).
+
+    Current rows hold exactly one row per distinct listing day with a
+    calendar day, so their latest date is the latest calendar day of any
+    record: a scan with a broadcast semi-join and a global max, no
+    deduplication needed. Only that single value reaches the driver.
+    """
+    days = read_calendar(spark, data_dir).select("d", "date")
+    sales = read_daily_sales(spark, data_dir).select("d").where(F.col("d").isNotNull())
+    return sales.join(F.broadcast(days), "d").agg(F.max("date")).first()[0]
