@@ -69,7 +69,12 @@ FROM filled a JOIN filled b ON a.store_id = b.store_id AND a.dept_id = b.dept_id
 def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasting features over the gap-filled series: y = ln(1 + units) and its
     values one, two and three calendar months earlier (rows with all three)."""
-    filled = fill_missing_months(spark, data_dir).withColumn("y", F.log1p(F.col("units").cast("double")))
+    return lag_features_of(fill_missing_months(spark, data_dir))
+
+
+def lag_features_of(filled: DataFrame) -> DataFrame:
+    """``calendar_lag_features`` over an already gap-filled monthly table."""
+    filled = filled.withColumn("y", F.log1p(F.col("units").cast("double")))
     lagged = calendar_lags(filled, "y", [1, 2, 3])
     out = lagged.where(F.col("lag_1").isNotNull() & F.col("lag_2").isNotNull() & F.col("lag_3").isNotNull())
     return out.select(*SERIES_KEYS, "year", "month", "y", "lag_1", "lag_2", "lag_3",
