@@ -6,11 +6,11 @@ options below make Spark's CSV writer and reader agree on all of that:
 quotes are doubled (RFC 4180), white space is kept, records may span lines,
 and timestamps keep microseconds and their UTC offset.
 
-NULL against empty text: the writer quotes every non-NULL value, so NULL is
-the only unquoted empty field and the empty string is written ``""``. The
-reader's CSV parser hands back its ``nullValue`` setting for an unquoted
-empty field only; setting that to a control character that a quoted value
-would have to equal exactly makes the two cases come back apart.
+NULL against empty text: the writer puts NULL as an unquoted empty field and
+the empty string as ``""``. The reader's CSV parser hands back its
+``nullValue`` setting for an unquoted empty field only; setting that to a
+control character (which a value would have to equal exactly) brings the
+two cases back apart.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
     """Write ``df`` as headed CSV files to a new folder ``path``."""
     out = df.coalesce(partitions) if partitions else df
     writer = out.write.mode("errorifexists").options(
-        quoteAll="true", nullValue="", emptyValue='""', **CSV_OPTIONS
+        quoteAll="false", escapeQuotes="true", nullValue="", emptyValue='""', **CSV_OPTIONS
     )
     writer.csv(path)
     return path
