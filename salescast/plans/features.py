@@ -87,15 +87,23 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the feature stages, save them, reload them and return the table the reloaded stages build."""
+    """Fit the feature stages, persist the table they build, and save the fitted stages.
+
+    The saved ``PipelineModel`` reloads and rebuilds the same table from the
+    daily fact; the returned table is the persisted one, so the daily work
+    is not repeated to produce it.
+    """
     fact = build_daily_fact_frame(spark, data_dir)
-    model, _ = fit_feature_model(fact)
-    path = model_dir or fresh_dir(spark, "feature_model")
-    model.write().save(path)
-    table = PipelineModel.load(path).transform(fact)
+    model, table = fit_feature_model(fact)
+    model.write().save(model_dir or fresh_dir(spark, "feature_model"))
     return as_feature_rows(table)
 
 
+def reload_feature_model(path: str) -> PipelineModel:
+    """The fitted feature stages saved by ``monthly_features``."""
+    return PipelineModel.load(path)
+
+
 def as_feature_rows(table: DataFrame) -> DataFrame:
     """The feature table's published columns, with ``features`` as an array of doubles."""
     return table.select(

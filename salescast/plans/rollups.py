@@ -19,13 +19,27 @@ TOP_ITEMS = 10
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly units, listings and days per store and department."""
-    rows = current_daily(spark, data_dir, columns=("item_id", "dept_id", "sales"), calendar_columns=("wm_yr_wk",))
-    return rows.groupBy("store_id", "dept_id", "wm_yr_wk").agg(
+    """Weekly units, listings and days per store and department.
+
+    Current rows are unique per listing and day, so both distinct counts come
+    from plain aggregates: rows first collapse to one per listing and week
+    (carrying a bit per weekday seen), then listings are a count and days the
+    number of bits set in the OR of the weekday masks. Both steps aggregate
+    map-side; no row-duplicating distinct expansion is needed.
+    """
+    rows = current_daily(spark, data_dir, columns=("item_id", "dept_id", "sales"),
+                         calendar_columns=("wm_yr_wk", "wday"))
+    keys = ["store_id", "dept_id", "wm_yr_wk"]
+    per_listing = rows.groupBy(*keys, "id").agg(
+        F.sum("units").alias("units"),
+        F.bit_or(F.expr("shiftleft(1, wday)")).alias("mask"),
+    )
+    weekly = per_listing.groupBy(*keys).agg(
         F.sum("units").cast("bigint").alias("units"),
-        F.countDistinct("id").alias("listings"),
-        F.countDistinct("d").alias("days"),
+        F.count(F.lit(1)).alias("listings"),
+        F.bit_or("mask").alias("mask"),
     )
+    return weekly.select(*keys, "units", "listings", F.bit_count("mask").cast("bigint").alias("days"))
 
 
 WEEKLY_ROLLUP_SQL = f"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from salescast.sources.csv import read_csv
+
 DAILY_SALES_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.LongType()),
@@ -61,24 +63,39 @@ WIDE_ID_COLUMNS = ["id", "item_id", "dept_id", "cat_id", "store_id", "state_id"]
 SNAP_STATES = ["NRT", "CTR", "STH"]
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of one table inside a data folder (``<dir>/<name>.parquet``)."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of one table inside a data folder (``<dir>/<name>.<fmt>``)."""
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
+               fmt: str = "parquet") -> DataFrame:
+    """Read one input table with its declared schema, from parquet (default) or headed CSV.
+
+    CSV is read with the same declared schema, so no inference pass runs and
+    a column that fails to parse fails the read instead of turning to NULL.
+    """
+    path = table_path(data_dir, name, fmt)
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt == "csv":
+        return read_csv(spark, path, schema)
+    raise ValueError(f"unsupported table format {fmt!r}")
 
 
-def read_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_daily_sales(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Raw daily sales feed, one row per delivered record."""
-    return spark.read.schema(DAILY_SALES_SCHEMA).parquet(table_path(data_dir, "daily_sales"))
+    return read_table(spark, data_dir, "daily_sales", DAILY_SALES_SCHEMA, fmt)
 
 
-def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_calendar(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Day calendar: one row per day with week, month, year, events and benefit-day flags."""
-    return spark.read.schema(CALENDAR_SCHEMA).parquet(table_path(data_dir, "calendar"))
+    return read_table(spark, data_dir, "calendar", CALENDAR_SCHEMA, fmt)
 
 
-def read_sell_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sell_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Weekly shelf prices per store and item, as delivered (repeats and conflicts included)."""
-    return spark.read.schema(SELL_PRICES_SCHEMA).parquet(table_path(data_dir, "sell_prices"))
+    return read_table(spark, data_dir, "sell_prices", SELL_PRICES_SCHEMA, fmt)
 
 
 def wide_day_columns(first_day: int, last_day: int) -> list[str]:
