@@ -137,7 +137,7 @@ def search(
     features: str = "features",
     label: str = "sales",
     seed: int = DEFAULT_SEED,
-    parallelism: int = TRIAL_PARALLELISM,
+    parallelism: int | None = None,
 ) -> SearchResult:
     """Fit every setting on ``train`` and score it on ``validation`` by MAPE.
 
@@ -151,7 +151,8 @@ def search(
         model = make(settings[i], features, label, seed).fit(train)
         return evaluator.evaluate(model.transform(validation))
 
-    with ThreadPool(max(1, min(parallelism, len(settings)))) as pool:
+    threads = parallelism or TRIAL_PARALLELISM
+    with ThreadPool(max(1, min(threads, len(settings)))) as pool:
         errors = pool.map(run, range(len(settings)))
     ranked = sorted(range(len(settings)), key=lambda i: (errors[i] is None, errors[i] or 0.0, i))
     return SearchResult(settings=settings, errors=errors, best=ranked[0])

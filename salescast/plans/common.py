@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and the reference SQL fragments their tests use.
+"""Inputs shared by the jobs, and the DuckDB SQL fragments that state their expected results.
 
 ``current_daily`` is the starting point of most analytics: the current row of
 every listing day, with the store taken from the listing key and units

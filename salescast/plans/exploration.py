@@ -1,9 +1,9 @@
 """First looks at the data and the daily fact table.
 
-These are the reference application's exploratory steps (row counts and a
-summary per store, a preview, narrowing to one store) and its specified but
-unbuilt cleaning steps (flagging bad sales, filling prices with the store
-mean), all over the current daily rows.
+These are the first looks a forecasting team takes at its data (row counts
+and a summary per store, a preview, narrowing to one store) and two cleaning
+steps (flagging bad sales, filling missing prices with the store mean), all
+over the current daily rows.
 """
 
 from __future__ import annotations

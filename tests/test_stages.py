@@ -164,7 +164,7 @@ def test_string_indexer_frequency_then_text_order(spark):
     assert {r.year: r.i for r in model.transform(df).collect()} == {10: 0.0, 9: 1.0, 3: 2.0}
 
 
-def test_mape_matches_reference_case_and_guards(spark):
+def test_mape_value_and_guards(spark):
     rows = [(152.25, 130.25), (252.25, 250.35), (352.25, 400.5), (752.25, 800.5), (352.25, 405.5), (752.25, 752.5)]
     df = spark.createDataFrame(rows, "prediction double, actual double")
     ev = MAPE(labelCol="actual", predictionCol="prediction")
