@@ -30,7 +30,7 @@ from salescast.operators.metrics import MAPE
 DEFAULT_SEED = 42
 FOREST_TRIALS = 5
 BOOSTED_TRIALS = 10
-TRIAL_PARALLELISM = 3
+TRIAL_PARALLELISM = 6
 
 # Random-forest search space: depth 1..20, trees 60..180 in steps of 5,
 # bins 30..50, row sampling rate 1 or 0.9; trial 0 is MLlib's default forest.
