@@ -42,10 +42,9 @@ def fill_months(monthly: DataFrame, last: tuple[int, int] | None, keys: list[str
     ``units`` is 0 and ``filled`` true for months without rows; months after
     ``last`` are dropped, and series starting after it are absent.
     """
-    spark = monthly.sparkSession
     if last is None:
-        return spark.createDataFrame([], f"{', '.join(k + ' string' for k in keys)}, year int, month int, "
-                                         "units bigint, filled boolean")
+        return monthly.limit(0).select(*keys, "year", "month", F.col("units").cast("bigint").alias("units"),
+                                       F.lit(False).alias("filled"))
     last_idx = last[0] * 12 + last[1] - 1
     with_idx = monthly.withColumn("m", month_index()).where(F.col("m") <= last_idx)
     first = with_idx.groupBy(*keys).agg(F.min("m").alias("first_m"))

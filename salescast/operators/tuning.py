@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescast.operators.metrics import MAPE
+from salescast.sources.literal import literal_table
 
 DEFAULT_SEED = 42
 FOREST_TRIALS = 5
@@ -172,7 +173,7 @@ def trial_table(spark, result: SearchResult, columns: list[tuple[str, T.DataType
             v = setting[name]
             values.append(float(v) if isinstance(dtype, T.DoubleType) else int(v))
         rows.append((i, *values, None if err is None else float(err), i == result.best))
-    return spark.createDataFrame(rows, schema)
+    return literal_table(spark, rows, schema)
 
 
 FOREST_TRIAL_COLUMNS = [

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescast.operators.metrics import ape
 from salescast.operators.tuning import (
@@ -33,6 +34,7 @@ from salescast.operators.tuning import (
     trial_table,
 )
 from salescast.plans.features import FEATURE_INPUTS, LABEL, MONTH_KEY, TEST_FROM, VALIDATION_FROM, feature_table
+from salescast.sources.literal import literal_table
 from salescast.sources.storage import fresh_dir, write_once
 
 TRAINING_PARTITIONS = 8
@@ -180,4 +182,6 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = train_model(spark, "forest", feature_table(spark, data_dir))
     weights = trained.model.featureImportances.toArray().tolist()
     rows = [(i, name, float(weights[i]) if i < len(weights) else 0.0) for i, name in enumerate(FEATURE_INPUTS)]
-    return spark.createDataFrame(rows, "position int, feature string, importance double")
+    schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
+                           T.StructField("importance", T.DoubleType())])
+    return literal_table(spark, rows, schema)

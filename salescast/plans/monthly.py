@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescast.functions.columns import safe_ratio
 from salescast.operators.series import SERIES_KEYS, calendar_lags, fill_months, last_complete_month, monthly_units
 from salescast.plans.common import CURRENT_ROWS_SQL, current_daily, latest_sales_date
+from salescast.sources.literal import literal_table
 
 TEST_FROM_YEAR = 2015
 
@@ -138,7 +140,7 @@ def naive_baseline_scores(spark: SparkSession, data_dir: str, test_from: int = T
     scores = stacked.where(F.col("p.prediction").isNotNull()).groupBy(F.col("p.predictor").alias("predictor")).agg(
         F.avg(ape).alias("mape"), F.count(F.lit(1)).alias("rows_scored")
     )
-    names = spark.createDataFrame([(n,) for n in preds], "predictor string")
+    names = literal_table(spark, [(n,) for n in preds], T.StructType([T.StructField("predictor", T.StringType())]))
     out = names.join(scores, "predictor", "left")
     return out.select("predictor", "mape", F.coalesce("rows_scored", F.lit(0)).cast("bigint").alias("rows_scored"))
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.testing import assertDataFrameEqual
 
 from salescast.operators.metrics import MAPE, mape_by
+from salescast.sources.literal import literal_table
 from salescast.operators.stages import (
     AggregateData,
     AntiLogTransform,
@@ -193,3 +195,12 @@ def test_pipeline_of_stages_saves_and_reloads(spark, tmp_path):
     model.write().save(path)
     again = PipelineModel.load(path)
     assertDataFrameEqual(again.transform(df), model.transform(df), checkRowOrder=False)
+
+
+def test_literal_table_keeps_rows_and_types(spark):
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.DoubleType())])
+    df = literal_table(spark, [(1, "x", None), (2, None, 0.5)], schema)
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schema]
+    assert [tuple(r) for r in df.collect()] == [(1, "x", None), (2, None, 0.5)]
+    assert literal_table(spark, [], schema).count() == 0
