@@ -32,7 +32,7 @@ def build_daily_fact_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_daily_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the daily fact table, partitioned by year and month, and return it as written."""
     path = out_dir or fresh_dir(spark, "daily_fact")
-    write_once(build_daily_fact_frame(spark, data_dir), path, partition_by=["year", "month"])
+    write_once(build_daily_fact_frame(spark, data_dir), path, partition_by=["year", "month"], cluster_by=["id"])
     written = spark.read.parquet(path)
     return written.select(
         "id", "item_id", "dept_id", "cat_id", "store_id", "d", "date",

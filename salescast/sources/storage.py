@@ -82,9 +82,22 @@ def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     return None
 
 
+def clustered(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Range-partition rows by the folder columns (then ``cluster_by``) before a partitioned write.
+
+    Each task then holds a contiguous slice of folders, so a write makes
+    about one file per task instead of one per task and folder; the sampled
+    range bounds split a large folder across several tasks rather than
+    sending it to one.
+    """
+    return df.repartitionByRange(*partition_by, *(cluster_by or []))
+
+
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-               **options: str) -> str:
+               cluster_by: list[str] | None = None, **options: str) -> str:
     """Write to a folder that must not exist yet; returns the path."""
+    if partition_by:
+        df = clustered(df, partition_by, cluster_by)
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in options.items():
         writer = writer.option(k, v)
@@ -96,7 +109,7 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
 
 def stage(spark: SparkSession, stage_dir: str, build: Callable[[], DataFrame], fmt: str = "parquet",
           partition_by: list[str] | None = None, read: Callable[[str], DataFrame] | None = None,
-          **options: str) -> DataFrame:
+          cluster_by: list[str] | None = None, **options: str) -> DataFrame:
     """Run a stage once: reuse its finished output, else build and write a new attempt.
 
     Returns the stage's table as read back from storage, so later stages
@@ -105,7 +118,7 @@ def stage(spark: SparkSession, stage_dir: str, build: Callable[[], DataFrame], f
     done = completed_attempt(spark, stage_dir)
     if done is None:
         done = f"{stage_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-        write_once(build(), done, fmt=fmt, partition_by=partition_by, **options)
+        write_once(build(), done, fmt=fmt, partition_by=partition_by, cluster_by=cluster_by, **options)
     if read is not None:
         return read(done)
     return spark.read.format(fmt).options(**options).load(done)
