@@ -2,16 +2,16 @@
 
 The feed carries exact repeated records and later corrections of a listing
 day. Almost every job starts from the *current rows*: per listing and day,
-the latest delivered record. That choice is an aggregation keyed by
-``(id, d)``; the key is fine-grained, so even a store holding a large share
-of the rows spreads over many tasks.
+the latest delivered record. That choice is a top-1 per ``(id, d)``; the key
+is fine-grained, so even a store holding a large share of the rows spreads
+over many tasks, and a partial top-1 runs in each task before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.columns import clamped_units, store_of_listing
@@ -40,14 +40,11 @@ def current_rows(
     keep = [c for c in dict.fromkeys(columns) if c not in ("id", "d", "loaded_at", "record_id")]
     days = calendar_days(calendar, *calendar_columns)
     valid = sales.where(F.col("d").isNotNull()).select("id", "d", "loaded_at", "record_id", *keep)
-    latest = valid.groupBy("id", "d").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in ["loaded_at", "record_id", *keep]]),
-            F.struct("loaded_at", "record_id"),
-        ).alias("r")
-    )
-    rows = latest.select("id", "d", "r.*")
-    return rows.join(days, "d", "inner")
+    # Filtering on row_number() = 1 lets Spark add a per-task partial limit before
+    # the shuffle, so many copies of one record collapse map-side.
+    order = Window.partitionBy("id", "d").orderBy(F.col("loaded_at").desc(), F.col("record_id").desc())
+    latest = valid.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
+    return latest.join(days, "d", "inner")
 
 
 def with_store(df: DataFrame, name: str = "store_id") -> DataFrame:

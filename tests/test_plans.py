@@ -45,3 +45,9 @@ def test_hierarchy_levels_share_one_scan(spark, sf_small):
     plan = physical(rollups.hierarchy_rollup(spark, sf_small))
     assert "Expand" in plan
     assert sum("FileScan parquet" in line and "daily_sales" in line for line in plan.splitlines()) == 1
+
+
+def test_deduplication_limits_each_task_before_the_shuffle(spark, sf_small):
+    plan = physical(exploration.store_row_counts(spark, sf_small))
+    assert plan.count("WindowGroupLimit") >= 2
+    assert "SortAggregate" not in plan
