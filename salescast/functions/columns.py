@@ -49,12 +49,6 @@ def snap_for_state(state: Column, prefix: str = "snap_") -> Column:
     return expr
 
 
-def positive_ln(c: Column | str) -> Column:
-    """Natural log, NULL where the value is not positive (or NULL)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(col > 0, F.log(col.cast("double")))
-
-
 def month_index(year: Column | str = "year", month: Column | str = "month") -> Column:
     """Months since year 0: consecutive calendar months differ by one."""
     y = F.col(year) if isinstance(year, str) else year

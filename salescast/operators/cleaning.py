@@ -47,24 +47,6 @@ def current_rows(
     return latest.join(days, "d", "inner")
 
 
-def with_store(df: DataFrame, name: str = "store_id") -> DataFrame:
-    """Replace or add the store column, derived from the clean listing key."""
-    return df.withColumn(name, store_of_listing())
-
-
-def with_units(df: DataFrame, source: str = "sales", name: str = "units") -> DataFrame:
-    """Add units: sales with NULL and negatives counted as 0."""
-    return df.withColumn(name, clamped_units(source))
-
-
-def clamp_negative(df: DataFrame, column: str) -> DataFrame:
-    """Set negative and NULL values of ``column`` to 0 in place, keeping its type.
-    NaN is neither negative nor NULL and passes through."""
-    c = F.col(column)
-    zero = F.lit(0).cast(df.schema[column].dataType)
-    return df.withColumn(column, F.when(c.isNull() | (c < 0), zero).otherwise(c))
-
-
 def mark_sales(rows: DataFrame, column: str = "sales") -> DataFrame:
     """Flag zero, negative and missing sales before clamping, and add the clamped figure."""
     s = F.col(column)

@@ -98,11 +98,6 @@ def read_sell_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -
     return read_table(spark, data_dir, "sell_prices", SELL_PRICES_SCHEMA, fmt)
 
 
-def wide_day_columns(first_day: int, last_day: int) -> list[str]:
-    """Names ``d_<n>`` of the per-day columns of a wide sales window."""
-    return [f"d_{n}" for n in range(first_day, last_day + 1)]
-
-
 def read_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest weeks of sales delivered one column per day.
 
