@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators.forecast import mean_of_lags_predictor, recursive_forecast
 from salescast.operators.series import calendar_lags, fill_months, last_complete_month
+from salescast.plans.forecasting import rolling_origin_backtest, series_clusters
+from salescast.plans.monthly import fill_missing_months
 
 
 def test_last_complete_month():
@@ -82,3 +85,23 @@ def test_loop_keeps_partition_count(spark):
     out = recursive_forecast(state, doubled_union, 12, ["lag_1", "lag_2", "lag_3"], ["key"])
     assert out.count() == 24
     assert out.rdd.getNumPartitions() <= 12 * 2 * 2
+
+
+def test_backtest_rows_are_whole_and_finite(spark, sf_small):
+    rows = rolling_origin_backtest(spark, sf_small).collect()
+    filled = {(r.store_id, r.dept_id, r.year, r.month): r.units for r in fill_missing_months(spark, sf_small).collect()}
+    assert rows
+    for r in rows:
+        assert r.origin_year in (2014, 2015, 2016) and 1 <= r.horizon <= 12
+        assert (r.year * 12 + r.month - 1) - (r.origin_year * 12 + 11) == r.horizon
+        assert filled[(r.store_id, r.dept_id, r.year, r.month)] == r.actual_units
+        assert math.isfinite(r.forecast) and r.forecast >= 0
+    keys = [(r.origin_year, r.store_id, r.dept_id, r.year, r.month) for r in rows]
+    assert len(keys) == len(set(keys))
+
+
+def test_series_clusters_assign_each_series_once(spark, sf_small):
+    rows = series_clusters(spark, sf_small, k=4).collect()
+    keys = [(r.store_id, r.dept_id) for r in rows]
+    assert rows and len(keys) == len(set(keys))
+    assert all(0 <= r.cluster < 4 and 1 <= r.peak_month <= 12 and r.years >= 1 for r in rows)
