@@ -103,9 +103,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE)
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, A-Z taken as a-z, and the first word of each text."""
-    starts, ends, first = word_spans(data, offsets)
+    starts, ends, first = word_spans(data, offsets, space)
     return span_hashes(prefix_hashes(data, _LOWER_LETTERS), starts, ends), first
 
 
