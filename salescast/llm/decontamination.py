@@ -17,14 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.llm.tables import read_table
+from salescast.llm.tables import read_table, small
 
 WINDOW = 6
 #: Documents are looked up at every third word, items hold all windows: any eight words in a row are found.
 STRIDE = 3
 SHARE = 0.6
-#: Rows of benchmark windows, or of items, that may be broadcast.
-BROADCAST_ROWS = 500_000
 
 NUMBER, UNIT, NAME = "0", "", ""
 # Units that follow a number.
@@ -65,11 +63,6 @@ def _windows(template: Column, stride: int) -> Column:
     return F.explode(_let(template, cut))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Marked for broadcast if it has few enough rows; else the join shuffles both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """One row per document and benchmark item that stands in it.
 
@@ -82,8 +75,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     marked = benchmark.where("text IS NOT NULL").dropDuplicates(["item_id", "text"]).select("item_id", _marked(F.col("text")).alias("marked"))
     keyed = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
-    known = _small(marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _windows(_template(F.col("marked")), 1).alias("w")).select("item_id", "item_hash", "w.window", F.col("w.at").alias("item_at")).distinct())
-    items = _small(marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _template(F.col("marked")).alias("item_template"), _words(F.col("marked")).alias("item_words")))
+    known = small(marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _windows(_template(F.col("marked")), 1).alias("w")).select("item_id", "item_hash", "w.window", F.col("w.at").alias("item_at")).distinct())
+    items = small(marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _template(F.col("marked")).alias("item_template"), _words(F.col("marked")).alias("item_words")))
     probes = keyed.select("text_hash", _windows(_template(_marked(F.col("text"))), STRIDE).alias("w")).select("text_hash", "w.*")
     hits = probes.join(known, "window").select("text_hash", "item_id", "item_hash", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.sources.storage import checkpoint_root
 
@@ -15,3 +16,12 @@ def settled(df: DataFrame) -> DataFrame:
     """The same rows, written to the shared checkpoint folder: a lost executor costs no earlier stage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+#: Rows that may be broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """Marked for broadcast if it has few enough rows; else a join shuffles both sides. Counts the rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
