@@ -341,9 +341,11 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "dept_id", F.log1p("units").alias("y"), F.log("sell_price").alias("x")
     )
     w = Window.partitionBy("id")
+    # A constant price has no deviation; its rounded mean could leave a tiny one.
+    constant = F.min("x").over(w) == F.max("x").over(w)
     centred = pairs.select(
         "dept_id",
-        (F.col("x") - F.avg("x").over(w)).alias("dx"),
+        F.when(constant, 0.0).otherwise(F.col("x") - F.avg("x").over(w)).alias("dx"),
         (F.col("y") - F.avg("y").over(w)).alias("dy"),
     )
     agg = centred.groupBy("dept_id").agg(
@@ -359,7 +361,8 @@ WITH {CURRENT_ROWS_SQL}, {CLEAN_PRICES_SQL},
 wk AS (SELECT id, store, item_id, dept_id, wm_yr_wk, sum(units) AS units FROM cur GROUP BY 1, 2, 3, 4, 5),
 p AS (SELECT wk.id, wk.dept_id, ln(1 + wk.units) AS y, ln(cp.sell_price) AS x
       FROM wk JOIN cp ON cp.store_id = wk.store AND cp.item_id = wk.item_id AND cp.wm_yr_wk = wk.wm_yr_wk),
-c AS (SELECT dept_id, x - avg(x) OVER (PARTITION BY id) AS dx, y - avg(y) OVER (PARTITION BY id) AS dy FROM p)
+c AS (SELECT dept_id, CASE WHEN min(x) OVER (PARTITION BY id) = max(x) OVER (PARTITION BY id) THEN 0
+                           ELSE x - avg(x) OVER (PARTITION BY id) END AS dx, y - avg(y) OVER (PARTITION BY id) AS dy FROM p)
 SELECT dept_id, CASE WHEN sum(dx * dx) = 0 THEN NULL ELSE sum(dx * dy) / sum(dx * dx) END AS elasticity,
        count(*) AS pairs
 FROM c GROUP BY 1

@@ -26,7 +26,7 @@ from salescast.operators.stages import (
     split_by_year,
 )
 
-# Rows below are made up for the tests: small store, department and month figures.
+# Small store, department and month figures.
 ROLLUP_SCHEMA = "store_id string, dept_id string, year int, month int, sales double, sell_price double, snapWI bigint"
 ROLLUP_ROWS = [
     ("CA_1", "HOBBIES_1", 2014, 1, 120.0, 152.25, 1300),
