@@ -101,9 +101,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found, ranges = None, docs.mapInArrow(_first_ranges, _RANGES)
     for width in (*WIDTHS[1:], 0):
         ranges = settled(ranges)
+        again = ranges.groupBy("core").agg(F.count("*").alias("m")).where("m > 1").select("core")
+        ranges = settled(ranges.join(again, "core"))
         whole = (F.col("hull") != 0) & (F.col("n") > 1)
         counts = ranges.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")).withColumn("whole", whole)
-        cores = counts.groupBy("core").agg(F.sum("n").alias("m"), F.bool_and("whole").alias("done")).where("m > 1").select("core", "done")
+        cores = counts.groupBy("core").agg(F.bool_and("whole").alias("done"))
         kept = counts.join(cores, "core")
         judged = settled(ranges.join(kept.select("core", "hull", "whole"), ["core", "hull"]).select("row", "first", "last", "whole"))
         spans = judged.where("whole").select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
