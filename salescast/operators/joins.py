@@ -21,6 +21,13 @@ from salescast.functions.columns import snap_for_state, state_of_store, store_of
 from salescast.operators.cleaning import current_rows
 
 PRICE_KEY = ["store_id", "item_id", "wm_yr_wk"]
+#: Rows of a lookup table that may be broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """A stored lookup table, marked for broadcast if it has few enough rows. Counts the rows."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
 
 
 def weekly_price(prices: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salescast.functions.columns import store_of_listing
 from salescast.operators.cleaning import current_rows, mark_sales as flag_sales
-from salescast.operators.joins import daily_fact
+from salescast.operators.joins import PRICE_KEY, broadcast_if_few, daily_fact, weekly_price
 from salescast.plans.common import CURRENT_ROWS_SQL, WEEKLY_PRICE_SQL, current_daily
-from salescast.sources.storage import fresh_dir, write_once
+from salescast.sources.storage import checkpointed, fresh_dir, write_once
 from salescast.sources.tables import read_calendar, read_daily_sales, read_sell_prices
 
 DEFAULT_STORE = "STH_2"
@@ -85,10 +85,14 @@ def preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFr
     """A repeatable first page of the daily fact: the first ``n`` rows by id, then date.
 
     ``orderBy().limit()`` plans as a distributed top-k (each task keeps its
-    best ``n``), so only ``n`` rows per task reach the final step.
+    best ``n``), so only ``n`` rows per task reach the final step. Prices are
+    looked up for those rows alone.
     """
-    fact = build_daily_fact_frame(spark, data_dir).select("id", "date", "sales", "sell_price")
-    page = fact.orderBy("id", "date").limit(n)
+    rows = current_rows(read_daily_sales(spark, data_dir), read_calendar(spark, data_dir),
+                        columns=("item_id", "sales"), calendar_columns=("date", "wm_yr_wk"))
+    page = checkpointed(rows.orderBy("id", "date").limit(n).withColumn("store_id", store_of_listing()))
+    keys = F.broadcast(page.select(*PRICE_KEY))
+    page = page.join(weekly_price(read_sell_prices(spark, data_dir).join(keys, PRICE_KEY, "left_semi")), PRICE_KEY, "left")
     pos = F.row_number().over(Window.orderBy("id", "date")).cast("int")
     return page.select(pos.alias("position"), "id", "date", "sales", "sell_price")
 
@@ -138,11 +142,11 @@ FROM cur
 def impute_store_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing daily prices with the store's mean price; known prices stay.
 
-    The store means are a small aggregate; the join back to the daily rows is
-    left to adaptive execution, which broadcasts it once its size is known.
+    The store means are computed once and broadcast after a check of their
+    number, so the daily rows are not shuffled by store.
     """
     fact = build_daily_fact_frame(spark, data_dir).select("id", "d", "store_id", "sell_price")
-    means = fact.groupBy("store_id").agg(F.avg("sell_price").alias("store_mean"))
+    means = broadcast_if_few(checkpointed(fact.groupBy("store_id").agg(F.avg("sell_price").alias("store_mean"))))
     joined = fact.join(means, "store_id", "left")
     missing = F.col("sell_price").isNull() & F.col("store_mean").isNotNull()
     return joined.select(

@@ -32,7 +32,7 @@ from salescast.operators.stages import (
     SplitLabel,
     ZeroFill,
 )
-from salescast.plans.common import CURRENT_ROWS_SQL, WEEKLY_PRICE_SQL
+from salescast.plans.common import CURRENT_ROWS_SQL, WEEKLY_PRICE_SQL, current_daily
 from salescast.plans.exploration import build_daily_fact_frame
 from salescast.sources.storage import fresh_dir
 
@@ -104,6 +104,11 @@ def reload_feature_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def rebuilt_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The feature table of the folder's data with saved stages: stores and years keep the codes a model learnt."""
+    return reload_feature_model(path).transform(build_daily_fact_frame(spark, data_dir))
+
+
 def as_feature_rows(table: DataFrame) -> DataFrame:
     """The feature table's published columns, with ``features`` as an array of doubles."""
     return table.select(
@@ -151,8 +156,8 @@ FROM z
 
 def split_label(spark: SparkSession, data_dir: str, cutoff: int = TEST_FROM,
                 validation_from: int = VALIDATION_FROM) -> DataFrame:
-    """Label each feature row train/test by year, and train/validation/test with a second cut-off."""
-    table = feature_table(spark, data_dir).select(*MONTH_KEY)
+    """Label each series' months train/test by year, and train/validation/test with a second cut-off."""
+    table = current_daily(spark, data_dir, columns=("item_id", "dept_id")).select(*MONTH_KEY).distinct()
     two = SplitLabel(timeCol="year", cutoff=cutoff, outputCol="split")
     three = SplitLabel(timeCol="year", cutoff=cutoff, validationFrom=validation_from, outputCol="split3")
     return three.transform(two.transform(table))

@@ -33,7 +33,17 @@ from salescast.operators.tuning import (
     stable_order,
     trial_table,
 )
-from salescast.plans.features import FEATURE_INPUTS, LABEL, MONTH_KEY, TEST_FROM, VALIDATION_FROM, feature_table
+from salescast.plans.exploration import build_daily_fact_frame
+from salescast.plans.features import (
+    FEATURE_INPUTS,
+    LABEL,
+    MONTH_KEY,
+    TEST_FROM,
+    VALIDATION_FROM,
+    feature_table,
+    fit_feature_model,
+    rebuilt_features,
+)
 from salescast.sources.literal import literal_table
 from salescast.sources.storage import fresh_dir, write_once
 
@@ -91,6 +101,12 @@ def train_model(
                         spark.read.parquet(f"{run_dir}/scored"), model_path, run_dir)
 
 
+def saved_model(spark: SparkSession, kind: str, run_dir: str) -> TrainedModel:
+    """What ``train_model`` wrote to ``run_dir``; nothing is fitted."""
+    return TrainedModel(kind, LEARNERS[kind][4].load(f"{run_dir}/model"), None, spark.read.parquet(f"{run_dir}/trials"),
+                        spark.read.parquet(f"{run_dir}/scored"), f"{run_dir}/model", run_dir)
+
+
 def forest_tuning_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every random-forest search trial: setting, validation MAPE, and the chosen one."""
     return train_model(spark, "forest", feature_table(spark, data_dir)).trials
@@ -152,7 +168,9 @@ def select_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, r
                  table: DataFrame | None = None) -> Selection:
     """Train both learners, compare them with the last-month yardstick, write the comparison."""
     run_dir = run_dir or fresh_dir(spark, "model_selection")
-    table = table if table is not None else feature_table(spark, data_dir)
+    if table is None:
+        stages, table = fit_feature_model(build_daily_fact_frame(spark, data_dir))
+        stages.write().save(f"{run_dir}/feature_model")
     models = {k: train_model(spark, k, table, seed=seed, run_dir=f"{run_dir}/{k}") for k in ("forest", "boosted")}
     scored = {k: m.scored for k, m in models.items()}
     scored["last_month"] = last_month_scored(table)
@@ -162,24 +180,45 @@ def select_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, r
     return Selection(comparison, best, models, table)
 
 
+def saved_selection(spark: SparkSession, data_dir: str, run_dir: str) -> Selection:
+    """What ``select_model`` wrote to ``run_dir``, with the features of the folder's data as they are now."""
+    models = {k: saved_model(spark, k, f"{run_dir}/{k}") for k in ("forest", "boosted")}
+    comparison = spark.read.parquet(f"{run_dir}/comparison")
+    features = rebuilt_features(spark, data_dir, f"{run_dir}/feature_model").persist(StorageLevel.MEMORY_AND_DISK)
+    return Selection(comparison, comparison.where("best").first()["model"], models, features)
+
+
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest, boosted trees and the last-month yardstick compared on the test years."""
     return select_model(spark, data_dir).table.select("model", "mape_log", "mape_units", "rows_scored", "best")
 
 
-def rescore_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the saved forest and score the test rows again beside the fitted model's predictions."""
-    table = feature_table(spark, data_dir)
-    trained = train_model(spark, "forest", table)
+def rescore_saved_model(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Reload the saved forest and score the test rows again beside the fitted model's predictions.
+
+    ``models_dir`` is the run folder of an earlier ``select_model``; without it, a forest is trained first.
+    """
+    if models_dir:
+        table = rebuilt_features(spark, data_dir, f"{models_dir}/feature_model")
+        trained = saved_model(spark, "forest", f"{models_dir}/forest")
+    else:
+        table = feature_table(spark, data_dir)
+        trained = train_model(spark, "forest", table)
     reloaded = RandomForestRegressionModel.load(trained.model_path)
     test = training_rows(table).where(F.col("year") >= TEST_FROM)
     again = reloaded.transform(test).select(*MONTH_KEY, F.col("prediction").alias("prediction_reloaded"))
     return trained.scored.select(*MONTH_KEY, "prediction").join(again, MONTH_KEY, "inner")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of the refit forest's split gain contributed by each input."""
-    trained = train_model(spark, "forest", feature_table(spark, data_dir))
+def feature_importance(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Share of the refit forest's split gain contributed by each input.
+
+    ``models_dir`` is the run folder of an earlier ``select_model``; without it, a forest is trained first.
+    """
+    if models_dir:
+        trained = saved_model(spark, "forest", f"{models_dir}/forest")
+    else:
+        trained = train_model(spark, "forest", feature_table(spark, data_dir))
     weights = trained.model.featureImportances.toArray().tolist()
     rows = [(i, name, float(weights[i]) if i < len(weights) else 0.0) for i, name in enumerate(FEATURE_INPUTS)]
     schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),

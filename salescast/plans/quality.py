@@ -115,7 +115,7 @@ def sales_corrections_log(spark: SparkSession, data_dir: str) -> DataFrame:
     order = F.struct("loaded_at", "record_id")
     version = F.struct("sales", "loaded_at")
     per = sales.groupBy("id", "d").agg(
-        F.countDistinct("record_id").alias("versions"),
+        F.size(F.collect_set("record_id")).cast("long").alias("versions"),
         F.min_by(version, order).alias("first"),
         F.max_by(version, order).alias("last"),
     )

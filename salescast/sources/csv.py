@@ -43,16 +43,17 @@ def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference pass).
 
     An unquoted empty field reads as NULL and a quoted one (``""``) as the
     empty string, mirroring how ``write_csv`` wrote them; a text value made
     of exactly one NUL character is the one value that cannot round trip.
+    Without line breaks in texts, ``multi_line=False`` lets Spark split files.
     """
     return (
         spark.read.schema(schema)
-        .options(multiLine="true", mode="FAILFAST", enforceSchema="false", nullValue=UNQUOTED_EMPTY,
+        .options(multiLine=str(multi_line).lower(), mode="FAILFAST", enforceSchema="false", nullValue=UNQUOTED_EMPTY,
                  emptyValue="", **CSV_OPTIONS)
         .csv(path)
     )

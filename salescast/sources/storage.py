@@ -13,6 +13,7 @@ rerun does not touch; the rerun writes a new attempt beside it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -47,6 +48,12 @@ def workspace(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/salescast"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read back from the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{workspace(spark)}/{job}/run-{uuid.uuid4().hex}"
@@ -75,10 +82,34 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p))
 
 
-def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    """The first finished attempt folder of a stage, or None."""
+def input_mark(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when the files at ``paths`` do: their sizes, number and time of change."""
+    state = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        held = fs.getContentSummary(p)
+        state.append(f"{path} {held.getLength()} {held.getFileCount()} {fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha256("\n".join(state).encode()).hexdigest()[:16]
+
+
+def newest_months(spark: SparkSession, root: str) -> tuple[int, list[str]]:
+    """The next free version number of a table kept in monthly versions, and each month's newest folder.
+
+    Such a table holds ``version=<n>/ym=<year and month>`` folders. A version
+    counts once its write has finished, and replaces the months it holds.
+    """
+    following, months = 1, {}
+    for version in list_children(spark, root):
+        following = int(version.rsplit("=", 1)[-1]) + 1
+        if is_complete(spark, version):
+            months |= {m.rsplit("/", 1)[-1]: m for m in list_children(spark, version) if "/ym=" in m}
+    return following, sorted(months.values())
+
+
+def completed_attempt(spark: SparkSession, stage_dir: str, mark: str = "") -> str | None:
+    """The first finished attempt folder of a stage (for the input of that ``mark``), or None."""
     for child in list_children(spark, stage_dir):
-        if child.rsplit("/", 1)[-1].startswith("attempt-") and is_complete(spark, child):
+        if child.rsplit("/", 1)[-1].startswith(f"attempt-{mark}") and is_complete(spark, child):
             return child
     return None
 
@@ -110,15 +141,17 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
 
 def stage(spark: SparkSession, stage_dir: str, build: Callable[[], DataFrame], fmt: str = "parquet",
           partition_by: list[str] | None = None, read: Callable[[str], DataFrame] | None = None,
-          cluster_by: list[str] | None = None, **options: str) -> DataFrame:
+          cluster_by: list[str] | None = None, mark: str = "", **options: str) -> DataFrame:
     """Run a stage once: reuse its finished output, else build and write a new attempt.
 
+    With a ``mark`` (see ``input_mark``), only output made from that input is reused.
+
     Returns the stage's table as read back from storage, so later stages
     start from the written data instead of recomputing the lineage.
     """
-    done = completed_attempt(spark, stage_dir)
+    done = completed_attempt(spark, stage_dir, mark)
     if done is None:
-        done = f"{stage_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+        done = f"{stage_dir.rstrip('/')}/attempt-{mark}{uuid.uuid4().hex}"
         write_once(build(), done, fmt=fmt, partition_by=partition_by, cluster_by=cluster_by, **options)
     if read is not None:
         return read(done)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salescast.sources.csv import read_csv
+from salescast.sources.csv import CSV_OPTIONS, read_csv
+from salescast.sources.storage import path_exists
 
 DAILY_SALES_SCHEMA = T.StructType(
     [
@@ -68,32 +69,48 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+# Tables with free text, which may hold line breaks.
+MULTI_LINE_TABLES = ("daily_sales",)
+
+
+def stored_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``csv`` if the folder holds the table only as ``<name>.csv``, else ``parquet``."""
+    as_csv = not path_exists(spark, table_path(data_dir, name)) and path_exists(spark, table_path(data_dir, name, "csv"))
+    return "csv" if as_csv else "parquet"
+
+
+def stored_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Where the folder holds these tables."""
+    return [table_path(data_dir, name, stored_format(spark, data_dir, name)) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-               fmt: str = "parquet") -> DataFrame:
-    """Read one input table with its declared schema, from parquet (default) or headed CSV.
+               fmt: str | None = None) -> DataFrame:
+    """Read one input table with its declared schema, from parquet or headed CSV, whichever is there.
 
     CSV is read with the same declared schema, so no inference pass runs and
     a column that fails to parse fails the read instead of turning to NULL.
     """
+    fmt = fmt or stored_format(spark, data_dir, name)
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multi_line=name in MULTI_LINE_TABLES)
     raise ValueError(f"unsupported table format {fmt!r}")
 
 
-def read_daily_sales(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_daily_sales(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
     """Raw daily sales feed, one row per delivered record."""
     return read_table(spark, data_dir, "daily_sales", DAILY_SALES_SCHEMA, fmt)
 
 
-def read_calendar(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_calendar(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
     """Day calendar: one row per day with week, month, year, events and benefit-day flags."""
     return read_table(spark, data_dir, "calendar", CALENDAR_SCHEMA, fmt)
 
 
-def read_sell_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_sell_prices(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
     """Weekly shelf prices per store and item, as delivered (repeats and conflicts included)."""
     return read_table(spark, data_dir, "sell_prices", SELL_PRICES_SCHEMA, fmt)
 
@@ -104,9 +121,16 @@ def read_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     The day columns are not fixed: each delivery covers its own window, so the
     schema is taken from the file's footer (a metadata read, not an inference
     pass over the data) and then checked: identifier columns must be strings and
-    every other column must be a ``d_<n>`` integer column.
+    every other column must be a ``d_<n>`` integer column. From CSV, the header
+    names the columns.
     """
-    df = spark.read.parquet(table_path(data_dir, "sales_wide"))
+    if stored_format(spark, data_dir, "sales_wide") == "csv":
+        path = table_path(data_dir, "sales_wide", "csv")
+        names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+        kinds = [T.StringType() if c in WIDE_ID_COLUMNS else T.IntegerType() for c in names]
+        df = read_csv(spark, path, T.StructType([T.StructField(c, k) for c, k in zip(names, kinds)]), multi_line=False)
+    else:
+        df = spark.read.parquet(table_path(data_dir, "sales_wide"))
     for field in df.schema.fields:
         if field.name in WIDE_ID_COLUMNS:
             if not isinstance(field.dataType, T.StringType):
