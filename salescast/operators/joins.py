@@ -37,6 +37,13 @@ def weekly_price(prices: DataFrame) -> DataFrame:
     return usable.groupBy(*PRICE_KEY).agg(F.min("sell_price").alias("sell_price"))
 
 
+def priced_days(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Daily rows that carry their store, week and the states' benefit-day flags,
+    with ``snap`` of the store's state and the week's price."""
+    rows = rows.withColumn("snap", snap_for_state(state_of_store(F.col("store_id"))))
+    return rows.join(weekly_price(prices), PRICE_KEY, "left")
+
+
 def daily_fact(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """Current daily rows with their calendar day and weekly price.
 
@@ -50,10 +57,7 @@ def daily_fact(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> Data
         columns=("item_id", "dept_id", "cat_id", "sales"),
         calendar_columns=("date", "year", "month", "wm_yr_wk", "snap_NRT", "snap_CTR", "snap_STH"),
     )
-    rows = rows.withColumn("store_id", store_of_listing())
-    rows = rows.withColumn("snap", snap_for_state(state_of_store(F.col("store_id"))))
-    priced = rows.join(weekly_price(prices), PRICE_KEY, "left")
-    return priced.select(
+    return priced_days(rows.withColumn("store_id", store_of_listing()), prices).select(
         "id",
         "item_id",
         "dept_id",

@@ -32,6 +32,8 @@ DEFAULT_SEED = 42
 FOREST_TRIALS = 5
 BOOSTED_TRIALS = 10
 TRIAL_PARALLELISM = 6
+MIN_TRAINING_TASKS = 8
+ROWS_PER_TRAINING_TASK = 100_000
 
 # Random-forest search space: depth 1..20, trees 60..180 in steps of 5,
 # bins 30..50, row sampling rate 1 or 0.9; trial 0 is MLlib's default forest.
@@ -114,10 +116,12 @@ def make_boosted(setting: dict, features: str, label: str, seed: int) -> GBTRegr
     )
 
 
-def stable_order(df: DataFrame, keys: list[str], partitions: int) -> DataFrame:
-    """Fix the row order a learner sees: hash-partition by key into a fixed
-    count and sort within partitions. MLlib's sampling draws per row in
-    partition order, so this makes seeded fits repeatable."""
+def stable_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Fix the row order a learner sees: hash-partition by key and sort within
+    partitions. MLlib's sampling draws per row in partition order, so this makes
+    seeded fits repeatable. The number of partitions follows from the number of
+    rows alone, which this counts."""
+    partitions = max(MIN_TRAINING_TASKS, -(-df.count() // ROWS_PER_TRAINING_TASK))
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 

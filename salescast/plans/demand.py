@@ -107,13 +107,14 @@ FROM e LEFT JOIN b USING (dept_id)
 def _daily_spine(daily: DataFrame, keys: list[str]) -> DataFrame:
     """Every date from each group's first to its last date, with units (0 when none).
 
-    The spine is one row per group and day; it is generated from each group's
-    date range (``sequence`` + ``explode``) and joined back on the group key
-    and date.
+    Each day with rows also yields the days up to the next one, so the daily
+    feed is read once and nothing is joined back.
     """
-    ranges = daily.groupBy(*keys).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    spine = ranges.select(*keys, F.explode(F.sequence("lo", "hi")).alias("date"))
-    return spine.join(daily, [*keys, "date"], "left").withColumn("units", F.coalesce("units", F.lit(0)).cast("bigint"))
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    days = daily.withColumn("_until", until).withColumn("_day", F.explode(F.sequence("date", "_until")))
+    units = F.when(F.col("_day") == F.col("date"), F.col("units")).otherwise(0).cast("bigint")
+    return days.select(*keys, F.col("_day").alias("date"), units.alias("units"))
 
 
 def rolling_28d_sales(spark: SparkSession, data_dir: str, days: int = ROLLING_DAYS) -> DataFrame:
@@ -230,24 +231,24 @@ def longest_zero_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest stretch of consecutive zero-sales days per listing (earliest when tied).
 
     Gaps and islands: among a listing's zero days in date order, the date
-    minus the row number is constant exactly within a run of consecutive
+    minus the number of zero days so far is constant exactly within a run of consecutive
     dates, so runs become groups without any per-listing loop. A missing
     date breaks the constant, ending the run.
     """
     rows = current_daily(spark, data_dir, columns=("item_id", "sales"), calendar_columns=("date",))
-    ids = rows.select("id").distinct()
-    zeros = rows.where(F.col("units") == 0).select("id", "date")
+    zero = F.col("units") == 0
     w = Window.partitionBy("id").orderBy("date")
-    island = F.date_sub(F.col("date"), F.row_number().over(w))
+    # Days with sales share one group without an island and without length, so every listing keeps a row.
+    island = F.when(zero, F.date_sub(F.col("date"), F.count_if(zero).over(w).cast("int")))
+    day = F.when(zero, F.col("date"))
     runs = (
-        zeros.withColumn("island", island)
+        rows.select("id", "date", island.alias("island"), day.alias("day"))
         .groupBy("id", "island")
-        .agg(F.count(F.lit(1)).cast("int").alias("len"), F.min("date").alias("start"), F.max("date").alias("end"))
+        .agg(F.count("day").cast("int").alias("len"), F.min("day").alias("start"), F.max("day").alias("end"))
     )
-    best = runs.groupBy("id").agg(
+    out = runs.groupBy("id").agg(
         F.max_by(F.struct("len", "start", "end"), F.struct(F.col("len"), -F.unix_date("start"))).alias("b")
     )
-    out = ids.join(best, "id", "left")
     return out.select(
         "id",
         F.coalesce(F.col("b.len"), F.lit(0)).alias("run_length"),

@@ -16,20 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescast.operators.learners import TunedBoostedTrees, TunedForest
 from salescast.operators.metrics import ape
 from salescast.operators.tuning import (
     BOOSTED_TRIAL_COLUMNS,
-    BOOSTED_TRIALS,
     DEFAULT_SEED,
     FOREST_TRIAL_COLUMNS,
-    FOREST_TRIALS,
     SearchResult,
-    boosted_settings,
     finite_predictions,
-    forest_settings,
-    make_boosted,
-    make_forest,
-    search,
     stable_order,
     trial_table,
 )
@@ -47,12 +41,11 @@ from salescast.plans.features import (
 from salescast.sources.literal import literal_table
 from salescast.sources.storage import fresh_dir, write_once
 
-TRAINING_PARTITIONS = 8
 SCORED_VIEW = "boosted_scored"
 
 LEARNERS = {
-    "forest": (make_forest, forest_settings, FOREST_TRIALS, FOREST_TRIAL_COLUMNS, RandomForestRegressionModel),
-    "boosted": (make_boosted, boosted_settings, BOOSTED_TRIALS, BOOSTED_TRIAL_COLUMNS, GBTRegressionModel),
+    "forest": (TunedForest, FOREST_TRIAL_COLUMNS, RandomForestRegressionModel),
+    "boosted": (TunedBoostedTrees, BOOSTED_TRIAL_COLUMNS, GBTRegressionModel),
 }
 
 
@@ -70,7 +63,7 @@ class TrainedModel:
 def training_rows(table: DataFrame) -> DataFrame:
     """Key, label and feature vector, in a fixed partitioning and order, persisted for the repeated fits."""
     rows = table.select(*MONTH_KEY, LABEL, "features")
-    return stable_order(rows, MONTH_KEY, TRAINING_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
+    return stable_order(rows, MONTH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train_model(
@@ -82,14 +75,15 @@ def train_model(
     n_trials: int | None = None,
 ) -> TrainedModel:
     """Search, refit on all years before the test years, save, and score the test years."""
-    make, settings_of, default_trials, columns, _ = LEARNERS[kind]
+    estimator, columns, _ = LEARNERS[kind]
     run_dir = run_dir or fresh_dir(spark, f"{kind}_model")
     rows = training_rows(table)
     year = F.col("year")
-    train, validation = rows.where(year < VALIDATION_FROM), rows.where((year >= VALIDATION_FROM) & (year < TEST_FROM))
-    settings = settings_of(default_trials if n_trials is None else n_trials, seed)
-    result = search(make, settings, train, validation, features="features", label=LABEL, seed=seed)
-    model = make(settings[result.best], "features", LABEL, seed).fit(rows.where(year < TEST_FROM))
+    learner = estimator(labelCol=LABEL, seed=seed, timeCol="year", validationFrom=VALIDATION_FROM)
+    if n_trials is not None:
+        learner.setParams(numTrials=n_trials)
+    result = learner.search(rows.where(year < TEST_FROM))
+    model = learner.refit(rows.where(year < TEST_FROM), result.settings[result.best])
     model_path = f"{run_dir}/model"
     model.write().save(model_path)
     trials = trial_table(spark, result, columns)
@@ -103,7 +97,7 @@ def train_model(
 
 def saved_model(spark: SparkSession, kind: str, run_dir: str) -> TrainedModel:
     """What ``train_model`` wrote to ``run_dir``; nothing is fitted."""
-    return TrainedModel(kind, LEARNERS[kind][4].load(f"{run_dir}/model"), None, spark.read.parquet(f"{run_dir}/trials"),
+    return TrainedModel(kind, LEARNERS[kind][2].load(f"{run_dir}/model"), None, spark.read.parquet(f"{run_dir}/trials"),
                         spark.read.parquet(f"{run_dir}/scored"), f"{run_dir}/model", run_dir)
 
 
@@ -205,7 +199,7 @@ def rescore_saved_model(spark: SparkSession, data_dir: str, models_dir: str | No
         table = feature_table(spark, data_dir)
         trained = train_model(spark, "forest", table)
     reloaded = RandomForestRegressionModel.load(trained.model_path)
-    test = training_rows(table).where(F.col("year") >= TEST_FROM)
+    test = table.where(F.col("year") >= TEST_FROM)
     again = reloaded.transform(test).select(*MONTH_KEY, F.col("prediction").alias("prediction_reloaded"))
     return trained.scored.select(*MONTH_KEY, "prediction").join(again, MONTH_KEY, "inner")
 

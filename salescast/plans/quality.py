@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.columns import store_of_listing, utc_date
+from salescast.functions.columns import clamped_units, month_index, safe_ratio, store_of_listing, utc_date
 from salescast.operators.cleaning import calendar_days
+from salescast.operators.series import last_complete_month
+from salescast.plans.common import latest_sales_date
 from salescast.plans.demand import CLEAN_PRICES_SQL, clean_weekly_prices
 from salescast.sources.tables import (
     day_columns_of,
@@ -23,6 +25,8 @@ from salescast.sources.tables import (
 
 # Days after its sales day that a record may load without counting as late.
 LATE_AFTER_DAYS = 1
+# Days after a month's end at which its known units are compared with the final ones.
+KNOWN_AFTER_DAYS = (1, 7, 30, 90)
 
 
 def _check_rows(table: str, counts: DataFrame) -> DataFrame:
@@ -177,6 +181,64 @@ FROM r GROUP BY 1
 """
 
 
+def monthly_units_as_known(spark: SparkSession, data_dir: str, days_after: tuple[int, ...] = KNOWN_AFTER_DAYS) -> DataFrame:
+    """How much of each month's final units was known some days after the month's end.
+
+    For every number of days, each listing day counts with its latest record
+    loaded by then. One grouping by listing day finds the records of all of them,
+    so the feed is shuffled once. Months that end too near the latest load to be
+    judged after that many days are left out.
+    """
+    latest = latest_sales_date(spark, data_dir)
+    last = last_complete_month(latest) or (0, 1)
+    days = calendar_days(read_calendar(spark, data_dir), "date", "year", "month")
+    feed = read_daily_sales(spark, data_dir).select("id", "item_id", "dept_id", "d", "sales", "loaded_at", "record_id")
+    records = feed.join(days, "d")
+    newest_load = records.agg(F.max(utc_date("loaded_at"))).first()[0]
+    delay = F.datediff(utc_date("loaded_at"), F.last_day("date"))
+    records = records.where(month_index() <= last[0] * 12 + last[1] - 1).withColumns(
+        {"_delay": delay, "_units": clamped_units("sales"), "_order": F.struct("loaded_at", "record_id")}
+    )
+    known = [F.max_by("_units", F.when(F.col("_delay") <= n, F.col("_order"))).alias(f"known_{n}") for n in days_after]
+    per_day = records.groupBy("id", "d").agg(
+        F.max_by(F.struct("item_id", "dept_id", "year", "month", F.col("_units").alias("final")), "_order").alias("r"), *known
+    )
+    months = per_day.select("id", "r.*", *[f"known_{n}" for n in days_after]).groupBy(
+        store_of_listing().alias("store_id"), "dept_id", "year", "month"
+    ).agg(F.sum("final").alias("final_units"), *[F.coalesce(F.sum(f"known_{n}"), F.lit(0)).alias(f"known_{n}") for n in days_after])
+    steps = F.explode(F.array(*[F.struct(F.lit(n).alias("days_after"), F.col(f"known_{n}").alias("known_units")) for n in days_after]))
+    out = months.withColumn("s", steps).select("store_id", "dept_id", "year", "month", "s.*", "final_units")
+    judged = F.date_add(F.last_day(F.make_date("year", "month", F.lit(1))), F.col("days_after"))
+    return out.where(judged <= F.lit(newest_load)).withColumn("known_share", safe_ratio(F.col("known_units"), F.col("final_units")))
+
+
+MONTHLY_UNITS_AS_KNOWN_SQL = """
+WITH r AS (
+  SELECT s.id, s.item_id, s.dept_id, s.d, s.loaded_at, s.record_id, c.date, c.year, c.month,
+         greatest(coalesce(s.sales, 0), 0) AS units, CAST(s.loaded_at AT TIME ZONE 'UTC' AS DATE) AS loaded
+  FROM daily_sales s JOIN calendar c ON c.d = s.d
+),
+a AS (SELECT max(loaded) AS newest, max(date) AS latest FROM r),
+n AS (SELECT unnest([1, 7, 30, 90]) AS days_after),
+m AS (SELECT r.* FROM r, a WHERE last_day(r.date) <= a.latest),
+f AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY id, d ORDER BY loaded_at DESC, record_id DESC) = 1),
+k AS (
+  SELECT n.days_after, m.id, m.d, m.units FROM m, n WHERE m.loaded <= last_day(m.date) + n.days_after
+  QUALIFY row_number() OVER (PARTITION BY n.days_after, m.id, m.d ORDER BY m.loaded_at DESC, m.record_id DESC) = 1
+),
+t AS (
+  SELECT substr(f.id, length(f.item_id) + 2) AS store_id, f.dept_id, f.year, f.month, n.days_after,
+         CAST(coalesce(sum(k.units), 0) AS BIGINT) AS known_units, CAST(sum(f.units) AS BIGINT) AS final_units
+  FROM f CROSS JOIN n LEFT JOIN k ON k.days_after = n.days_after AND k.id = f.id AND k.d = f.d, a
+  WHERE last_day(f.date) + n.days_after <= a.newest
+  GROUP BY ALL
+)
+SELECT store_id, dept_id, year, month, days_after, known_units, final_units,
+       CASE WHEN final_units <> 0 THEN known_units / final_units END AS known_share
+FROM t
+"""
+
+
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: the latest load of any of its rows and the latest sales day its current rows cover.
 
