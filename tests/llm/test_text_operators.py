@@ -187,3 +187,14 @@ def test_likelihood_prefers_order_it_has_seen(spark):
     found = {r["doc_id"]: r for r in likelihood.score(spark.createDataFrame([(1, " ".join(line * 30)), (2, " ".join(mixed)), (3, None)], DOCS), model, ["doc_id"]).collect()}
     assert found[1]["per_word"] > found[2]["per_word"] + 0.5
     assert (found[3]["n_words"], found[3]["log_likelihood"], found[3]["per_word"]) == (0, 0, None)
+
+
+@pytest.mark.parametrize("one_in", [likelihood.ONE_IN, 200])
+def test_likelihoods_of_all_words_add_up_to_one(spark, monkeypatch, one_in):
+    monkeypatch.setattr(likelihood, "ONE_IN", one_in)
+    words = [f"w{i}" for i in range(600)]
+    docs = spark.createDataFrame([(i, " ".join([w] * (1 + 2000 // (i + 1)))) for i, w in enumerate(words)], DOCS)
+    found = likelihood.score(spark.createDataFrame(list(enumerate([*words, "unseen"])), DOCS), likelihood.train(docs), ["doc_id"]).collect()
+    chance = {r["doc_id"]: np.exp(r["log_likelihood"]) for r in found}
+    assert len(chance) == 601 and 0 < chance.pop(600) < 0.01
+    assert 0.9 < sum(chance.values()) <= 1.0001
