@@ -2,8 +2,8 @@
 
 Texts become templates: lower-case words with one placeholder for every
 number, one for every name inside a sentence and one for a unit after a number.
-Windows of six template words are looked up in a table of all windows of the
-benchmark. Where one is found, the whole item is laid beside the document: most
+Windows of six template words, at every word, are looked up in a table of all
+windows of the benchmark; a shorter item is one window. Where one is found, the whole item is laid beside the document: most
 of its words must be there, and its slots must be filled consistently, each
 value of the item always by the same value of the document.
 
@@ -13,6 +13,7 @@ All of it is DataFrame functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from salescast.llm.tables import read_table, small
 
 WINDOW = 6
-#: Documents are looked up at every third word, items hold all windows: any eight words in a row are found.
-STRIDE = 3
 SHARE = 0.6
+#: Columns of words in which windows are looked up.
+FORMS = ["template"]
 
 NUMBER, UNIT, NAME = "0", "", ""
 # Units that follow a number.
@@ -40,7 +41,7 @@ def _marked(text: Column) -> Column:
 
 
 def _words(marked: Column) -> Column:
-    return F.filter(F.split(F.lower(marked), _GAP), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(marked), _GAP), "")
 
 
 def _template(marked: Column) -> Column:
@@ -53,14 +54,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _windows(template: Column, stride: int) -> Column:
-    """Hash and place of every `stride`-th window."""
-
-    def cut(words: Column) -> Column:
-        starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride)))
-        return F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("window"), i.alias("at")))
-
-    return F.explode(_let(template, cut))
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Hash (`window`) and place (`at`) of every window of these lengths, in each of the FORMS."""
+    size, at = F.size(FORMS[0]), F.col("at")
+    placed = texts.where(size >= min(lengths)).withColumn("at", F.explode(F.sequence(F.lit(0), size - min(lengths))))
+    hashes = []
+    for length in lengths:
+        first, *more = [F.xxhash64(*[F.get(form, at + i) for i in range(length)]) for form in FORMS]
+        hashes += [F.when(at + length <= size, h) for h in [first, *[F.when(h != first, h) for h in more]]]
+    return placed.select(*[c for c in texts.columns if c not in FORMS], "at", F.explode(F.array(*hashes)).alias("window")).where("window IS NOT NULL")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -69,15 +71,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     `docs` needs doc_id and text, `benchmark` item_id and text. Returns doc_id,
     text_hash, item_id, n_words (of the item), matched (words of it found),
     slots (of the item) and changed (true if the values differ from the item's).
-    Null texts and items of fewer than six words match nothing. Every item
-    matches by itself; a repeated item_id with other texts counts once.
+    Null texts and items without words match nothing. An item of fewer than six
+    words must be there whole, and as it is if half of it or more are values.
+    Every item matches by itself; a repeated item_id with other texts counts once.
     """
     marked = benchmark.where("text IS NOT NULL").dropDuplicates(["item_id", "text"]).select("item_id", _marked(F.col("text")).alias("marked"))
     keyed = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
-    known = small(marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _windows(_template(F.col("marked")), 1).alias("w")).select("item_id", "item_hash", "w.window", F.col("w.at").alias("item_at")).distinct())
-    items = small(marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _template(F.col("marked")).alias("item_template"), _words(F.col("marked")).alias("item_words")))
-    probes = keyed.select("text_hash", _windows(_template(_marked(F.col("text"))), STRIDE).alias("w")).select("text_hash", "w.*")
+    item = marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _template(F.col("marked")).alias("template"), _words(F.col("marked")).alias("item_words"))
+    items = small(item.withColumnRenamed("template", "item_template"))
+    length = F.least(F.size("template"), F.lit(WINDOW))
+    lengths = sorted(r[0] for r in item.select(length).distinct().collect() if r[0]) or [WINDOW]
+    known = small(reduce(DataFrame.unionByName, [_windows(item.drop("item_words").where(length == n), [n]) for n in lengths]).withColumnRenamed("at", "item_at").distinct())
+    probes = _windows(keyed.select("text_hash", _template(_marked(F.col("text"))).alias("template")), lengths)
     hits = probes.join(known, "window").select("text_hash", "item_id", "item_hash", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
     def lay(v: Column) -> Column:
@@ -97,8 +103,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
         .withColumn("consistent", F.size("values") == F.size(F.array_distinct(F.col("values.asked"))))
         .withColumn("changed", F.exists("values", lambda v: v["asked"] != v["found"]))
     )
+    whole = (F.col("n_words") >= WINDOW) | (F.size("same") == F.col("n_words")) & (~F.col("changed") | (2 * F.col("slots") < F.col("n_words")))
     # A word added or lost inside the passage moves the rest of it, so an item can match in parts.
-    found = laid.where("consistent").groupBy("doc_id", "text_hash", "item_id", "item_hash").agg(
+    found = laid.where(F.col("consistent") & whole).groupBy("doc_id", "text_hash", "item_id", "item_hash").agg(
         F.max("n_words").alias("n_words"),
         F.size(F.array_distinct(F.flatten(F.collect_set("same")))).alias("matched"),
         F.max("slots").alias("slots"),

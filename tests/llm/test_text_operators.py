@@ -198,3 +198,15 @@ def test_likelihoods_of_all_words_add_up_to_one(spark, monkeypatch, one_in):
     chance = {r["doc_id"]: np.exp(r["log_likelihood"]) for r in found}
     assert len(chance) == 601 and 0 < chance.pop(600) < 0.01
     assert 0.9 < sum(chance.values()) <= 1.0001
+
+
+def leaked(spark, texts: list[str], item: str) -> list[tuple[int, bool]]:
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    return sorted((r["doc_id"], r["changed"]) for r in found.collect())
+
+
+def test_short_leaks_at_every_place(spark):
+    six, three = "which sea is the deepest one", "name every ocean"
+    assert leaked(spark, ["so " * n + six + " then" for n in range(4)], six) == [(n, False) for n in range(4)]
+    assert leaked(spark, ["please name every ocean", "name every sea", "every ocean", three], three) == [(0, False), (3, False)]
+    assert leaked(spark, ["what is 3 and 4", "so what is 5 and 7"], "is 5 and 7") == [(1, False)]
