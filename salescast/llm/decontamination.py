@@ -2,7 +2,9 @@
 
 Texts become templates: lower-case words with one placeholder for every
 number, one for every name inside a sentence and one for a unit after a number.
-Windows of six template words, at every word, are looked up in a table of all
+Capitals tell names, so texts are also compared as loose words, in which only
+numbers have a placeholder: these are the same in any case.
+Windows of six words, at every word, are looked up in a table of all
 windows of the benchmark; a shorter item is one window. Where one is found, the whole item is laid beside the document: most
 of its words must be there, and its slots must be filled consistently, each
 value of the item always by the same value of the document.
@@ -23,7 +25,7 @@ from salescast.llm.tables import read_table, small
 WINDOW = 6
 SHARE = 0.6
 #: Columns of words in which windows are looked up.
-FORMS = ["template"]
+FORMS = ["template", "loose"]
 
 NUMBER, UNIT, NAME = "0", "", ""
 # Units that follow a number.
@@ -49,6 +51,16 @@ def _template(marked: Column) -> Column:
     return _words(F.regexp_replace(F.regexp_replace(marked, f"([{UNIT}{NAME}])\\p{{L}}+", "$1"), r"\d+", NUMBER))
 
 
+def _plain(marked: Column) -> Column:
+    """The words without marks, one for one."""
+    return _words(F.translate(marked, UNIT + NAME, ""))
+
+
+def _loose(marked: Column) -> Column:
+    """The words with a placeholder for their numbers only, one for one."""
+    return _words(F.regexp_replace(F.translate(marked, UNIT + NAME, ""), r"\d+", NUMBER))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is worked out once, however often a lambda inside uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -78,24 +90,26 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     marked = benchmark.where("text IS NOT NULL").dropDuplicates(["item_id", "text"]).select("item_id", _marked(F.col("text")).alias("marked"))
     keyed = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
-    item = marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _template(F.col("marked")).alias("template"), _words(F.col("marked")).alias("item_words"))
-    items = small(item.withColumnRenamed("template", "item_template"))
+    item = marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _template(F.col("marked")).alias("template"), _loose(F.col("marked")).alias("loose"), _plain(F.col("marked")).alias("item_words"))
+    items = small(item.withColumnsRenamed({"template": "item_template", "loose": "item_loose"}))
     length = F.least(F.size("template"), F.lit(WINDOW))
     lengths = sorted(r[0] for r in item.select(length).distinct().collect() if r[0]) or [WINDOW]
     known = small(reduce(DataFrame.unionByName, [_windows(item.drop("item_words").where(length == n), [n]) for n in lengths]).withColumnRenamed("at", "item_at").distinct())
-    probes = _windows(keyed.select("text_hash", _template(_marked(F.col("text"))).alias("template")), lengths)
+    read = keyed.select("text_hash", _marked(F.col("text")).alias("marked"))
+    probes = _windows(read.select("text_hash", _template(F.col("marked")).alias("template"), _loose(F.col("marked")).alias("loose")), lengths)
     hits = probes.join(known, "window").select("text_hash", "item_id", "item_hash", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
     def lay(v: Column) -> Column:
         """Item word i beside document word i + shift; get() is null beyond the ends."""
         places = F.sequence(F.lit(0), F.size(v["item_words"]) - 1)
-        same = F.filter(places, lambda i: F.coalesce(F.get(v["item_template"], i) == F.get(v["template"], i + v["shift"]), F.lit(False)))
+        alike = lambda i, form: F.coalesce(F.get(v[f"item_{form}"], i) == F.get(v[form], i + v["shift"]), F.lit(False))
+        same = F.filter(places, lambda i: alike(i, "template") | alike(i, "loose"))
         slots = F.filter(same, lambda i: F.get(v["item_template"], i) != F.get(v["item_words"], i))
         pairs = F.transform(slots, lambda i: F.struct(F.get(v["item_words"], i).alias("asked"), F.get(v["words"], i + v["shift"]).alias("found")))
         return F.struct(same.alias("same"), F.array_distinct(pairs).alias("values"), F.size(slots).alias("slots"))
 
     marked_text = _marked(F.col("text"))
-    beside = F.struct("shift", "item_template", "item_words", _template(marked_text).alias("template"), _words(marked_text).alias("words"))
+    beside = F.struct("shift", "item_template", "item_loose", "item_words", _template(marked_text).alias("template"), _loose(marked_text).alias("loose"), _plain(marked_text).alias("words"))
     laid = (
         keyed.join(hits, "text_hash").join(items, ["item_id", "item_hash"])
         .select("doc_id", "text_hash", "item_id", "item_hash", F.size("item_words").alias("n_words"), F.explode(F.array(_let(beside, lay))).alias("laid"))

@@ -210,3 +210,9 @@ def test_short_leaks_at_every_place(spark):
     assert leaked(spark, ["so " * n + six + " then" for n in range(4)], six) == [(n, False) for n in range(4)]
     assert leaked(spark, ["please name every ocean", "name every sea", "every ocean", three], three) == [(0, False), (3, False)]
     assert leaked(spark, ["what is 3 and 4", "so what is 5 and 7"], "is 5 and 7") == [(1, False)]
+
+
+def test_leaks_in_any_case(spark):
+    item = "In the Bakery of Anna Weber a Loaf of Rye costs 3 Coins and a Roll of Wheat costs 2 Coins"
+    assert leaked(spark, [f"so {item}".upper(), item.lower(), item.title(), item.lower().replace("3", "5")], item) == [(0, False), (1, False), (2, False), (3, True)]
+    assert leaked(spark, ["AND NOW: " + "the old mill stands by the river and turns all day".upper()], "the old mill stands by the river and turns all day") == [(0, False)]
