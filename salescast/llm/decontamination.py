@@ -7,7 +7,8 @@ numbers have a placeholder: these are the same in any case.
 Windows of six words, at every word, are looked up in a table of all
 windows of the benchmark; a shorter item is one window. Where one is found, the whole item is laid beside the document: most
 of its words must be there, and its slots must be filled consistently, each
-value of the item always by the same value of the document.
+value of the item always by the same value of the document. That is judged where
+the two really run alike, not where a placeholder meets another by chance.
 
 All of it is DataFrame functions.
 """
@@ -66,6 +67,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _firm(kinds: Column, least: Column) -> Column:
+    """Marks slots that may match by chance with c instead of s: those in runs of fewer than `least` places, or beside a place that differs (x)."""
+    inner = F.regexp_replace(kinds, "s(?=s*x)|(?<=xs{0,99})s", "c")
+    runs = F.transform(F.split(inner, "x", -1), lambda run: F.when(F.length(run) < least, F.translate(run, "s", "c")).otherwise(run))
+    return F.array_join(runs, "x")
+
+
 def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """Hash (`window`) and place (`at`) of every window of these lengths, in each of the FORMS."""
     size, at = F.size(FORMS[0]), F.col("at")
@@ -103,10 +111,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
         """Item word i beside document word i + shift; get() is null beyond the ends."""
         places = F.sequence(F.lit(0), F.size(v["item_words"]) - 1)
         alike = lambda i, form: F.coalesce(F.get(v[f"item_{form}"], i) == F.get(v[form], i + v["shift"]), F.lit(False))
-        same = F.filter(places, lambda i: alike(i, "template") | alike(i, "loose"))
-        slots = F.filter(same, lambda i: F.get(v["item_template"], i) != F.get(v["item_words"], i))
-        pairs = F.transform(slots, lambda i: F.struct(F.get(v["item_words"], i).alias("asked"), F.get(v["words"], i + v["shift"]).alias("found")))
-        return F.struct(same.alias("same"), F.array_distinct(pairs).alias("values"), F.size(slots).alias("slots"))
+        is_slot = lambda i: F.get(v["item_template"], i) != F.get(v["item_words"], i)
+        kinds = F.transform(places, lambda i: F.when(~(alike(i, "template") | alike(i, "loose")), "x").when(is_slot(i), "s").otherwise("w"))
+        pair = lambda i, kind: F.struct(i.alias("at"), kind.alias("kind"), F.get(v["item_words"], i).alias("asked"), F.get(v["words"], i + v["shift"]).alias("found"))
+        pairs = F.transform(F.split(_firm(F.array_join(kinds, ""), F.least(F.size(places), F.lit(WINDOW))), ""), lambda kind, i: pair(i, kind))
+        return _let(F.filter(pairs, lambda p: p["kind"].isin("w", "s", "c")), judge)
+
+    def judge(pairs: Column) -> Column:
+        """What is alike, without the chance matches that contradict another slot."""
+        slots = F.filter(pairs, lambda p: p["kind"] != "w")
+        against = lambda p: F.exists(slots, lambda q: (q["asked"] == p["asked"]) & (q["found"] != p["found"]))
+        stays = F.filter(pairs, lambda p: (p["kind"] != "c") | ~against(p))
+        values = lambda kinds: F.array_distinct(F.transform(F.filter(stays, lambda p: p["kind"].isin(*kinds)), lambda p: F.struct(p["asked"], p["found"])))
+        return F.struct(F.transform(stays, lambda p: p["at"]).alias("same"), values("s").alias("firm"), values("sc").alias("values"), F.size(F.filter(stays, lambda p: p["kind"] != "w")).alias("slots"))
 
     marked_text = _marked(F.col("text"))
     beside = F.struct("shift", "item_template", "item_loose", "item_words", _template(marked_text).alias("template"), _loose(marked_text).alias("loose"), _plain(marked_text).alias("words"))
@@ -114,7 +131,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
         keyed.join(hits, "text_hash").join(items, ["item_id", "item_hash"])
         .select("doc_id", "text_hash", "item_id", "item_hash", F.size("item_words").alias("n_words"), F.explode(F.array(_let(beside, lay))).alias("laid"))
         .select("*", "laid.*")
-        .withColumn("consistent", F.size("values") == F.size(F.array_distinct(F.col("values.asked"))))
+        .withColumn("consistent", F.size("firm") == F.size(F.array_distinct(F.col("firm.asked"))))
         .withColumn("changed", F.exists("values", lambda v: v["asked"] != v["found"]))
     )
     whole = (F.col("n_words") >= WINDOW) | (F.size("same") == F.col("n_words")) & (~F.col("changed") | (2 * F.col("slots") < F.col("n_words")))

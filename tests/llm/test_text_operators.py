@@ -216,3 +216,9 @@ def test_leaks_in_any_case(spark):
     item = "In the Bakery of Anna Weber a Loaf of Rye costs 3 Coins and a Roll of Wheat costs 2 Coins"
     assert leaked(spark, [f"so {item}".upper(), item.lower(), item.title(), item.lower().replace("3", "5")], item) == [(0, False), (1, False), (2, False), (3, True)]
     assert leaked(spark, ["AND NOW: " + "the old mill stands by the river and turns all day".upper()], "the old mill stands by the river and turns all day") == [(0, False)]
+
+
+def test_leaks_with_a_word_between_two_mentions(spark):
+    item = "the farm of old John Smith lies north of the lake and every summer the barn where John Smith keeps hay is painted red"
+    texts = [item.replace("every summer", "every single summer"), item.replace("old John Smith", "old John Paul Smith"), item.replace("John", "Jack", 1)]
+    assert [i for i, _ in leaked(spark, texts, item)] == [0, 1]
