@@ -68,7 +68,7 @@ def _sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]
     return [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
 
 
-def _nodes(sets: list[np.ndarray]) -> np.ndarray:
+def set_nodes(sets: list[np.ndarray]) -> np.ndarray:
     """One number per set, equal for equal sets."""
     return np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
 
@@ -88,7 +88,7 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
                 empty = sizes == 0
                 lists = [pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel(), mask=pa.array(empty)) for x in (bands, odd_sketches(signature))]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(sizes), pa.array(_nodes(sets), mask=empty), *lists],
+                    [rows.column("doc_id"), pa.array(sizes), pa.array(set_nodes(sets), mask=empty), *lists],
                     ["doc_id", "n_shingles", "node", "bands", "sketch"],
                 )
 
@@ -156,7 +156,7 @@ def _clusters(nodes: DataFrame) -> DataFrame:
     return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
 
 
-def set_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+def set_links(sets: list[np.ndarray], percent: float = PERCENT) -> list[tuple[int, int]]:
     """Links that connect what the pairs of sets with a Jaccard similarity of `percent` or more connect.
 
     A set compared with all others is settled. Once the sets that are not
@@ -185,7 +185,7 @@ def set_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int,
         open_[pivot] = False
 
 
-def _confirmed(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed_links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, words: int, percent: float) -> DataFrame:
     """Links between nodes, confirmed on their full sets."""
     members = clusters.join(nodes.select("node", "first_id", "n_shingles"), "node")
     sizes = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
@@ -202,7 +202,7 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, words: in
                 own = [rows.column(c) for c in ("of_node", "root", "part", "parts")]
                 found = pa.RecordBatch.from_arrays([*own, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "root", "part", "parts", "shingles"])
                 # A repeated doc_id can have other texts.
-                yield found.filter(pa.array(_nodes(sets) == rows.column("of_node").to_numpy()))
+                yield found.filter(pa.array(set_nodes(sets) == rows.column("of_node").to_numpy()))
 
     def confirm(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("node").to_numpy(), return_index=True)
@@ -229,7 +229,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         rows.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     )
-    groups = components(_confirmed(docs, nodes, _clusters(nodes), words, percent))
+    groups = components(confirmed_links(docs, nodes, _clusters(nodes), words, percent))
     rooted = nodes.select("node", "first_id").join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("low"))
     named = rooted.join(lowest, "root").select("node", "low")

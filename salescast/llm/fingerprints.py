@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescast.llm.components import components
 from salescast.llm.tables import settled
 from salescast.llm.textarrays import blocks, mix, shingle_hashes, word_hashes
 
@@ -112,12 +113,13 @@ def compare(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
 def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Links between different texts whose shingle sets are alike, as `text_id`, `near_id` and their `jaccard`.
 
-    Equal shingle sets are one text, named by its smallest doc_id. Texts meet
-    where a band of their signatures agrees, each with the smallest id of its
-    band; a link counts once the Jaccard similarity of the full sets confirms
-    it. A chain of links joins a group of near-copies without all its pairs.
+    Equal shingle sets are one text, named by its smallest doc_id. Texts that
+    share a band of their signatures, directly or through others, are compared
+    on their full sets. The links connect all that pairs of at least this
+    similarity connect; a group of near-copies is joined without all its pairs.
     Texts without words link with nothing.
     """
+    from salescast.llm.duplicates import confirmed_links, set_nodes  # which needs this module's signatures
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,24 +128,26 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILAR
                 signature = signatures(hashes, first).astype(np.uint64).reshape(rows.num_rows, -1, ROWS_PER_BAND)
                 weights = mix(np.arange(1, ROWS_PER_BAND + 1, dtype=np.uint64))
                 bands = mix((signature * weights).sum(2, dtype=np.uint64) + np.arange(signature.shape[1], dtype=np.uint64))
-                sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first, first[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(sets, pa.list_(pa.int64())), pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))], ["doc_id", "shingles", "bands"]
-                )
+                sets = [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
+                columns = [rows.column("doc_id"), pa.array(set_nodes(sets)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "shingles", "bands"])
 
     texts = settled(
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(run, "doc_id long, shingles array<long>, bands array<long>")
-        .where(F.size("shingles") > 0)
-        .groupBy("shingles").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands"))
-    )
-    banded = texts.select("text_id", F.explode("bands").alias("band"))
-    firsts = banded.groupBy("band").agg(F.min("text_id").alias("near_id"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(firsts, "band").where("text_id <> near_id").select("text_id", "near_id").distinct()
-    shared = F.size(F.array_intersect("shingles", "near_shingles"))
-    return (
-        pairs.join(texts.select("text_id", "shingles"), "text_id")
-        .join(texts.select(F.col("text_id").alias("near_id"), F.col("shingles").alias("near_shingles")), "near_id")
-        .select("text_id", "near_id", (shared / (F.size("shingles") + F.size("near_shingles") - shared)).alias("jaccard"))
-        .where(F.col("jaccard") >= similarity)
+        .mapInArrow(run, "doc_id long, node long, shingles array<long>, bands array<long>")
+        .where("size(shingles) > 0 AND doc_id IS NOT NULL")
+        .groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands"))
+        .withColumn("n_shingles", F.size("shingles"))
     )
+    banded = texts.select("node", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    stars = components(banded.join(hubs, "band").where("node <> hub").select("node", "hub").distinct())
+    clusters = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+    links = confirmed_links(docs, texts, clusters, words, round(100 * similarity, 9))
+    sides = [texts.select(F.col("node").alias(node), F.struct("first_id", "shingles").alias(side)) for node, side in (("node", "a"), ("near", "b"))]
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    return links.distinct().join(sides[0], "node").join(sides[1], "near").select(
+        F.greatest("a.first_id", "b.first_id").alias("text_id"),
+        F.least("a.first_id", "b.first_id").alias("near_id"),
+        (shared / (F.size("a.shingles") + F.size("b.shingles") - shared)).alias("jaccard"),
+    ).distinct()

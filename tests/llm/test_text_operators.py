@@ -222,3 +222,19 @@ def test_leaks_with_a_word_between_two_mentions(spark):
     item = "the farm of old John Smith lies north of the lake and every summer the barn where John Smith keeps hay is painted red"
     texts = [item.replace("every summer", "every single summer"), item.replace("old John Smith", "old John Paul Smith"), item.replace("John", "Jack", 1)]
     assert [i for i, _ in leaked(spark, texts, item)] == [0, 1]
+
+
+def test_fingerprint_links_beside_heavy_edits(spark):
+    """Heavily edited copies with small ids share bands with two lightly edited ones."""
+    base, rng, rows = prose(21), random.Random(2), []
+    for doc_id in [*range(200), 1000, 1001]:
+        words = list(base)
+        for place in rng.sample(range(len(words)), 8 if doc_id < 1000 else 1):
+            words[place] = f"new{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(base) - 4)} for i, t in rows}
+    alike = {(b, a): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    links = {(r["text_id"], r["near_id"]): r["jaccard"] for r in fingerprints.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
+    assert (1001, 1000) in links and all(abs(alike[pair] - j) < 1e-9 and j >= 0.8 for pair, j in links.items())
+    groups = [{i: min([i, *(r["root"] for r in rows if r["node"] == i)]) for i in sets} for rows in (components(spark.createDataFrame(list(x), "a long, b long")).collect() for x in (links, [p for p, j in alike.items() if j >= 0.8]))]
+    assert groups[0] == groups[1]
