@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.columns import safe_ratio, state_of_store
+from salescast.operators.hierarchy import HIERARCHY_COLUMNS, at_levels
 from salescast.operators.joins import weekly_price
 from salescast.plans.common import CURRENT_ROWS_SQL, WEEKLY_PRICE_SQL, current_daily
 from salescast.sources.tables import read_sell_prices
@@ -49,20 +50,6 @@ SELECT store AS store_id, dept_id, wm_yr_wk, CAST(sum(units) AS BIGINT) AS units
 FROM cur GROUP BY 1, 2, 3
 """
 
-# Hierarchy levels and the columns each groups by, from the whole chain down.
-HIERARCHY_LEVELS = {
-    "total": [],
-    "state": ["state_id"],
-    "store": ["store_id"],
-    "cat": ["cat_id"],
-    "dept": ["dept_id"],
-    "state_cat": ["state_id", "cat_id"],
-    "state_dept": ["state_id", "dept_id"],
-    "store_cat": ["store_id", "cat_id"],
-    "store_dept": ["store_id", "dept_id"],
-}
-HIERARCHY_COLUMNS = ["state_id", "store_id", "cat_id", "dept_id"]
-
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units at every level of the store and product hierarchy.
@@ -77,19 +64,7 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*HIERARCHY_COLUMNS, "year", "month")
         .agg(F.sum("units").alias("units"))
     )
-    sets = [[*cols, "year", "month"] for cols in HIERARCHY_LEVELS.values()]
-    rolled = base.groupingSets(sets, *HIERARCHY_COLUMNS, "year", "month").agg(
-        F.sum("units").cast("bigint").alias("units"),
-        F.grouping_id().alias("gid"),
-    )
-    level = None
-    for name, cols in HIERARCHY_LEVELS.items():
-        # grouping_id() sets one bit per column left out, the first column highest;
-        # year and month (the last two) are in every set.
-        gid = sum(1 << (5 - HIERARCHY_COLUMNS.index(c)) for c in HIERARCHY_COLUMNS if c not in cols)
-        cond = F.col("gid") == gid
-        level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
-    return rolled.select(level.alias("level"), *HIERARCHY_COLUMNS, "year", "month", "units")
+    return at_levels(base, ["year", "month"], [F.sum("units").cast("bigint").alias("units")])
 
 
 HIERARCHY_ROLLUP_SQL = f"""
