@@ -8,13 +8,23 @@ and reloads like any MLlib pipeline. Column names are always parameters.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescast.operators.joins import broadcast_if_few
+from salescast.sources.storage import checkpointed
+
 
 class _Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Base: keyword-only constructor and ``setParams``."""
@@ -24,34 +34,46 @@ class _Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return self._set(**kwargs)
 
 
+def _weighted_total(column: str, weight: str) -> tuple[Column, Column]:
+    """Numerator and denominator of a mean in which each non-NULL value counts ``weight`` times."""
+    return F.sum(F.col(column) * F.col(weight)), F.sum(F.when(F.col(column).isNotNull(), F.col(weight)))
+
+
 class AggregateData(_Stage):
     """Group by ``groupCols`` and apply one named Spark aggregate per column.
 
     Outputs keep the input column names, in the declared order of
-    ``aggCols``; ``mean`` is accepted as an alias of ``avg``.
+    ``aggCols``; ``mean`` is accepted as an alias of ``avg``. With ``weightCol``,
+    averages count each row that many times, so rows that are averages
+    themselves give the average of what is behind them.
     """
 
     groupCols = Param(Params._dummy(), "groupCols", "grouping columns", TypeConverters.toListString)
     aggCols = Param(Params._dummy(), "aggCols", "columns to aggregate", TypeConverters.toListString)
     aggFuncs = Param(Params._dummy(), "aggFuncs", "aggregate function per column", TypeConverters.toListString)
+    weightCol = Param(Params._dummy(), "weightCol", "how often a row counts in averages", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, groupCols=None, aggCols=None, aggFuncs=None):
+    def __init__(self, *, groupCols=None, aggCols=None, aggFuncs=None, weightCol=""):
         super().__init__()
+        self._setDefault(weightCol="")
         self._set(**self._input_kwargs)
 
     @classmethod
-    def of(cls, groupCols: list[str], expressions: dict[str, str]) -> "AggregateData":
-        return cls(groupCols=groupCols, aggCols=list(expressions), aggFuncs=list(expressions.values()))
+    def of(cls, groupCols: list[str], expressions: dict[str, str], weightCol: str = "") -> "AggregateData":
+        return cls(groupCols=groupCols, aggCols=list(expressions), aggFuncs=list(expressions.values()), weightCol=weightCol)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         cols, funcs = self.getOrDefault(self.aggCols), self.getOrDefault(self.aggFuncs)
         if len(cols) != len(funcs):
             raise ValueError("aggCols and aggFuncs must have the same length")
-        aggs = []
+        aggs, weight = [], self.getOrDefault(self.weightCol)
         for c, fn in zip(cols, funcs):
             name = "avg" if fn.lower() == "mean" else fn.lower()
-            aggs.append(F.call_function(name, F.col(c)).alias(c))
+            if name == "avg" and weight:
+                aggs.append(F.try_divide(*_weighted_total(c, weight)).alias(c))
+            else:
+                aggs.append(F.call_function(name, F.col(c)).alias(c))
         return df.groupBy(*self.getOrDefault(self.groupCols)).agg(*aggs)
 
 
@@ -158,28 +180,101 @@ class GroupMeanReplace(_Stage):
     """Replace ``column`` with the mean of its non-NULL values over ``groupCols``.
 
     Rows whose group key is NULL keep their value; an all-NULL group stays
-    NULL. The mean is a window over the group, which suits fine keys such as
-    a listing; for coarse keys use ``fill_with_group_mean``.
+    NULL. With ``weightCol`` each row counts that many times. The mean is a
+    window over the group, which suits fine keys such as a listing; for coarse
+    keys use ``fill_with_group_mean``.
     """
 
     column = Param(Params._dummy(), "column", "column to replace", TypeConverters.toString)
     groupCols = Param(Params._dummy(), "groupCols", "group key", TypeConverters.toListString)
+    weightCol = Param(Params._dummy(), "weightCol", "how often a row counts", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, column=None, groupCols=None):
+    def __init__(self, *, column=None, groupCols=None, weightCol=""):
         super().__init__()
+        self._setDefault(weightCol="")
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        keys = self.getOrDefault(self.groupCols)
-        name = self.getOrDefault(self.column)
-        mean = F.avg(name).over(Window.partitionBy(*keys))
+        keys, name = self.getOrDefault(self.groupCols), self.getOrDefault(self.column)
+        group, weight = Window.partitionBy(*keys), self.getOrDefault(self.weightCol)
+        if weight:
+            mean = F.try_divide(*[part.over(group) for part in _weighted_total(name, weight)])
+        else:
+            mean = F.avg(name).over(group)
         has_key = F.lit(True)
         for k in keys:
             has_key = has_key & F.col(k).isNotNull()
         return df.withColumn(name, F.when(has_key, mean).otherwise(F.col(name)))
 
 
+class _TableWriter(DefaultParamsWriter):
+    """Saves a stage's settings with the table it learnt."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.means.write.parquet(f"{path}/means")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> GroupMeanModel:
+        model = super().load(path)
+        model.means = self.sparkSession.read.parquet(f"{path}/means")
+        return model
+
+
+class GroupMeanModel(Model, MLWritable, MLReadable):
+    """Replaces ``column`` with the mean that its group had when the stage was fitted.
+
+    Rows of a group without a learnt mean keep their own value, so new
+    listings can be scored. ``means`` has a row per group.
+    """
+
+    column, groupCols = GroupMeanReplace.column, GroupMeanReplace.groupCols
+
+    def __init__(self, means: DataFrame | None = None):
+        super().__init__()
+        self.means = means
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        keys, name = self.getOrDefault(self.groupCols), self.getOrDefault(self.column)
+        joined = df.join(broadcast_if_few(self.means.withColumnRenamed(name, "_mean")), keys, "left")
+        return joined.withColumn(name, F.coalesce("_mean", name)).select(df.columns)
+
+    def write(self) -> _TableWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> _TableReader:
+        return _TableReader(cls)
+
+
+class GroupMean(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns each group's mean of ``column``; see ``GroupMeanModel``. NULLs don't count, ``weightCol`` says how often a row does."""
+
+    column, groupCols, weightCol = GroupMeanReplace.column, GroupMeanReplace.groupCols, GroupMeanReplace.weightCol
+
+    @keyword_only
+    def __init__(self, *, column=None, groupCols=None, weightCol=""):
+        super().__init__()
+        self._setDefault(weightCol="")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> GroupMeanModel:
+        keys, name = self.getOrDefault(self.groupCols), self.getOrDefault(self.column)
+        known = dataset.where(F.col(name).isNotNull())
+        weight = self.getOrDefault(self.weightCol)
+        mean = F.try_divide(*_weighted_total(name, weight)) if weight else F.avg(name)
+        return self._copyValues(GroupMeanModel(checkpointed(known.groupBy(*keys).agg(mean.alias(name)))))
+
+
+class Settle(_Stage):
+    """Passes rows on from the shared checkpoint folder, so that later stages don't work out the earlier ones again."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return checkpointed(df)
+
+
 class SplitLabel(_Stage):
     """Label rows by a time cut-off: ``train`` before ``cutoff``, ``test`` from it.
 

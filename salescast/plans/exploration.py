@@ -142,10 +142,12 @@ FROM cur
 def impute_store_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing daily prices with the store's mean price; known prices stay.
 
-    The store means are computed once and broadcast after a check of their
-    number, so the daily rows are not shuffled by store.
+    The priced rows are written once and read twice: for the store means, and
+    to fill them in. The means are broadcast after a check of their number, so the
+    daily rows are not shuffled by store.
     """
-    fact = build_daily_fact_frame(spark, data_dir).select("id", "d", "store_id", "sell_price")
+    priced = build_daily_fact_frame(spark, data_dir).select("id", "d", "store_id", "sell_price")
+    fact = spark.read.parquet(write_once(priced, fresh_dir(spark, "priced_days")))
     means = broadcast_if_few(checkpointed(fact.groupBy("store_id").agg(F.avg("sell_price").alias("store_mean"))))
     joined = fact.join(means, "store_id", "left")
     missing = F.col("sell_price").isNull() & F.col("store_mean").isNotNull()

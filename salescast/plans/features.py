@@ -1,24 +1,25 @@
 """The monthly feature table the forecasting models train on.
 
-Stages, in order: every daily price becomes its listing's mean price; NULL
-and negative sales become 0; daily rows roll up to store x department x
-month (sum of sales, mean price, sum of the benefit-day flag); sales and
+Stages, in order: NULL and negative sales become 0; daily rows roll up to
+listing and month; every price becomes its listing's mean price; the rows roll
+up to store x department x month (sum of sales, mean price over all days, sum of
+the benefit-day flag); sales and
 price become natural logs; three row lags of log sales per series; store and
 year are coded by frequency; every NULL or NaN number becomes 0; and the
 eight inputs are assembled into a vector.
 
 The row-level stages and the rollup run first and their small monthly
-result is persisted, so fitting the indexers and transforming do not both
-recompute the daily deduplication and price join. The fitted stages are
+result is checkpointed, so fitting the indexers and transforming do not both
+recompute the daily deduplication and price join. Mean prices come from the
+listings' monthly sums: daily rows are never shuffled for them. The fitted stages are
 saved as one ``PipelineModel`` that reloads and reproduces the table from
 the daily fact.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from salescast.operators.stages import (
 )
 from salescast.plans.common import CURRENT_ROWS_SQL, WEEKLY_PRICE_SQL, current_daily
 from salescast.plans.exploration import build_daily_fact_frame
-from salescast.sources.storage import fresh_dir
+from salescast.sources.storage import checkpointed, fresh_dir
 
 SERIES = ["store_id", "dept_id"]
 MONTH_KEY = ["store_id", "dept_id", "year", "month"]
@@ -45,12 +46,19 @@ TEST_FROM = 2015
 VALIDATION_FROM = 2014
 
 
-def rollup_stages() -> list:
-    """Row-level cleaning and the monthly rollup."""
+# How many daily rows are behind each listing and month, and how many of them have a price.
+DAY_COUNTS_SQL = "SELECT *, 1 AS days, CAST(sell_price IS NOT NULL AS INT) AS priced_days FROM __THIS__"
+
+
+def rollup_stages(mean_price=GroupMeanReplace) -> list:
+    """Row-level cleaning and the monthly rollup. ``mean_price`` is the stage that gives each listing its mean price."""
+    sums = {"sales": "sum", "sell_price": "avg", "snap": "sum"}
     return [
-        GroupMeanReplace(column="sell_price", groupCols=["id"]),
         ClampNegative(column="sales"),
-        AggregateData.of(MONTH_KEY, {"sales": "sum", "sell_price": "avg", "snap": "sum"}),
+        SQLTransformer(statement=DAY_COUNTS_SQL),
+        AggregateData.of(["id", *MONTH_KEY], sums | {"days": "sum", "priced_days": "sum"}),
+        mean_price(column="sell_price", groupCols=["id"], weightCol="priced_days"),
+        AggregateData.of(MONTH_KEY, sums, weightCol="days"),
     ]
 
 
@@ -71,17 +79,17 @@ def feature_stages() -> list:
 
 
 def fit_feature_model(fact: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit the feature stages on a daily fact; returns the model and the persisted feature table."""
+    """Fit the feature stages on a daily fact; returns the model and the feature table, computed once."""
     rollup = PipelineModel(rollup_stages())
-    monthly = rollup.transform(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    monthly = checkpointed(rollup.transform(fact))
     fitted = Pipeline(stages=feature_stages()).fit(monthly)
     model = PipelineModel([*rollup.stages, *fitted.stages])
-    table = fitted.transform(monthly).persist(StorageLevel.MEMORY_AND_DISK)
+    table = checkpointed(fitted.transform(monthly))
     return model, table
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persisted monthly feature table (vector ``features``), for training."""
+    """The monthly feature table (vector ``features``), computed once, for training."""
     _, table = fit_feature_model(build_daily_fact_frame(spark, data_dir))
     return table
 
@@ -90,8 +98,8 @@ def monthly_features(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Fit the feature stages, persist the table they build, and save the fitted stages.
 
     The saved ``PipelineModel`` reloads and rebuilds the same table from the
-    daily fact; the returned table is the persisted one, so the daily work
-    is not repeated to produce it.
+    daily fact; the returned table is the persisted one, read from the shared
+    checkpoint folder, so the daily work is not repeated to produce it.
     """
     fact = build_daily_fact_frame(spark, data_dir)
     model, table = fit_feature_model(fact)

@@ -9,8 +9,8 @@ models, trial tables and scored test rows are written under a run folder.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ from salescast.plans.features import (
     rebuilt_features,
 )
 from salescast.sources.literal import literal_table
-from salescast.sources.storage import fresh_dir, write_once
+from salescast.sources.storage import checkpointed, fresh_dir, write_once
 
 SCORED_VIEW = "boosted_scored"
 
@@ -61,9 +61,9 @@ class TrainedModel:
 
 
 def training_rows(table: DataFrame) -> DataFrame:
-    """Key, label and feature vector, in a fixed partitioning and order, persisted for the repeated fits."""
+    """Key, label and feature vector, in a fixed partitioning and order, stored once for the repeated fits."""
     rows = table.select(*MONTH_KEY, LABEL, "features")
-    return stable_order(rows, MONTH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    return checkpointed(stable_order(rows, MONTH_KEY))
 
 
 def train_model(
@@ -165,7 +165,10 @@ def select_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, r
     if table is None:
         stages, table = fit_feature_model(build_daily_fact_frame(spark, data_dir))
         stages.write().save(f"{run_dir}/feature_model")
-    models = {k: train_model(spark, k, table, seed=seed, run_dir=f"{run_dir}/{k}") for k in ("forest", "boosted")}
+    # Both searches are independent jobs; submitted together, one fills the gaps of the other.
+    with ThreadPool(len(LEARNERS)) as pool:
+        trained = pool.map(lambda k: train_model(spark, k, table, seed=seed, run_dir=f"{run_dir}/{k}"), LEARNERS)
+    models = {m.name: m for m in trained}
     scored = {k: m.scored for k, m in models.items()}
     scored["last_month"] = last_month_scored(table)
     write_once(compare_models(scored), f"{run_dir}/comparison")
@@ -178,7 +181,7 @@ def saved_selection(spark: SparkSession, data_dir: str, run_dir: str) -> Selecti
     """What ``select_model`` wrote to ``run_dir``, with the features of the folder's data as they are now."""
     models = {k: saved_model(spark, k, f"{run_dir}/{k}") for k in ("forest", "boosted")}
     comparison = spark.read.parquet(f"{run_dir}/comparison")
-    features = rebuilt_features(spark, data_dir, f"{run_dir}/feature_model").persist(StorageLevel.MEMORY_AND_DISK)
+    features = checkpointed(rebuilt_features(spark, data_dir, f"{run_dir}/feature_model"))
     return Selection(comparison, comparison.where("best").first()["model"], models, features)
 
 
