@@ -17,7 +17,7 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +106,24 @@ def newest_months(spark: SparkSession, root: str) -> tuple[int, list[str]]:
     return following, sorted(months.values())
 
 
+def read_months(spark: SparkSession, root: str, schema: str, only: Collection[int] | None = None) -> DataFrame:
+    """The current rows of a table kept in monthly versions; with ``only``, of these months (year * 100 + month)."""
+    _, months = newest_months(spark, root)
+    chosen = [m for m in months if only is None or int(m.rsplit("=", 1)[-1]) in only]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*chosen).drop("version", "ym")
+
+
+def replace_months(rows: DataFrame, root: str, cluster_by: list[str] | None = None) -> None:
+    """Write new versions of the months (column ``ym``) that ``rows`` hold; all others stay as they are.
+
+    Readers see the new months once the write has finished. Old versions stay for readers that began earlier.
+    """
+    version, _ = newest_months(rows.sparkSession, root)
+    write_once(rows, f"{root}/version={version:08d}", partition_by=["ym"], cluster_by=cluster_by)
+
+
 def completed_attempt(spark: SparkSession, stage_dir: str, mark: str = "") -> str | None:
     """The first finished attempt folder of a stage (for the input of that ``mark``), or None."""
     for child in list_children(spark, stage_dir):
