@@ -121,7 +121,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFr
     keyed = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
     item = marked.select("item_id", F.xxhash64("marked").alias("item_hash"), _template(F.col("marked")).alias("template"), _loose(F.col("marked")).alias("loose"), _plain(F.col("marked")).alias("item_words"))
-    items = small(item.withColumnsRenamed({"template": "item_template", "loose": "item_loose"}))
+    items = small(item.withColumnsRenamed({"template": "item_template", "loose": "item_loose"}), "item_words")
     length = F.least(F.size("template"), F.lit(WINDOW))
     lengths = sorted(r[0] for r in item.select(length).distinct().collect() if r[0]) or [WINDOW]
     known = settled(reduce(DataFrame.unionByName, [_item_windows(item, n) for n in lengths]))

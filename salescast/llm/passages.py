@@ -101,20 +101,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found, ranges = None, docs.mapInArrow(_first_ranges, _RANGES)
     for width in (*WIDTHS[1:], 0):
         ranges = settled(ranges)
-        again = ranges.groupBy("core").agg(F.count("*").alias("m")).where("m > 1").select("core")
+        # What joins the ranges is settled first: then a passage that stands in very many texts can be split over tasks.
+        again = small(settled(ranges.groupBy("core").agg(F.count("*").alias("m")).where("m > 1").select("core")))
         ranges = settled(ranges.join(again, "core"))
         whole = (F.col("hull") != 0) & (F.col("n") > 1)
         counts = ranges.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")).withColumn("whole", whole)
         cores = counts.groupBy("core").agg(F.bool_and("whole").alias("done"))
-        kept = counts.join(cores, "core")
-        judged = settled(ranges.join(kept.select("core", "hull", "whole"), ["core", "hull"]).select("row", "first", "last", "whole"))
+        kept = settled(counts.join(cores, "core"))
+        judged = settled(ranges.join(small(kept.select("core", "hull", "whole")), ["core", "hull"]).select("row", "first", "last", "whole"))
         spans = judged.where("whole").select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
         found = spans if found is None else found.unionByName(spans)
         if width:
             # Of each range that is settled, one stays for the others to be compared with.
             left = judged.where("NOT whole").select("row", "first", "last").unionByName(kept.where("whole AND NOT done").select("one.*"))
             open_ = left.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-            ranges = docs.join(small(settled(open_)), "row").select("row", "text", "ranges").mapInArrow(_divided(width), _RANGES)
+            ranges = docs.join(small(settled(open_), "ranges"), "row").select("row", "text", "ranges").mapInArrow(_divided(width), _RANGES)
     return found
 
 
@@ -162,7 +163,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     merged = settled(spans.mapInArrow(merge, "row long, removed array<struct<start:long,end:long>>"))
     kind = merged.schema["removed"].dataType
     schema = docs.select("doc_id").schema.add("n_bytes", "long").add("removed", kind).add("kept", "binary")
-    return rows.join(small(merged), "row", "left").select("doc_id", "text", "removed").mapInArrow(cut, schema)
+    return rows.join(small(merged, "removed"), "row", "left").select("doc_id", "text", "removed").mapInArrow(cut, schema)
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

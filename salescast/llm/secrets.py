@@ -23,6 +23,8 @@ from salescast.llm.textarrays import _LOWER_LETTERS, blocks, prefix_hashes, span
 
 #: Documents that the field learns from, taken by a hash of their id.
 SAMPLE = 20_000
+#: Windows of words to learn from at most, taken by a hash of their features.
+WINDOWS = 30_000
 KINDS = ("assign", "access", "hex", "learnt")
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -62,7 +64,8 @@ _CLASS[128:] = 3
 _SHAPES = 8 * 16
 _CHANGES = 8 * 8
 _FILES = 16
-FEATURES = _SHAPES + _CHANGES + _FILES + 3 * _BUCKETS
+FEATURES = _SHAPES + _CHANGES + _FILES + 3 * _BUCKETS + 1
+_PADDING = FEATURES - 1  # what stands after the end of a text shorter than a window
 
 
 def describe(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -230,7 +233,8 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Field:
     """Fit the field to the patterns' spans in at most `sample` documents.
 
     From each text come windows of 24 words: around every word at which a
-    secret begins, and one elsewhere from every fourth text.
+    secret begins, and one elsewhere from every fourth text. A shorter text is one
+    window, filled up. At most WINDOWS different windows are learnt from, which bounds what the driver fits.
     """
     chosen = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
     texts = docs.join(F.broadcast(chosen), "doc_id").select("text")
@@ -252,11 +256,15 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Field:
                             labels[one:to] = INSIDE
                             labels[one] = BEGIN
                             centres.append(one)
-                    windows += [max(low, min(c - _WINDOW // 2, high - _WINDOW)) for c in centres if high - low >= _WINDOW]
-                own = [(words.features[w : w + _WINDOW].astype("<i4").tobytes(), labels[w : w + _WINDOW].tobytes()) for w in windows]
+                    windows += [(w := max(low, min(c - _WINDOW // 2, high - _WINDOW)), min(w + _WINDOW, high)) for c in centres if high > low]
+                own = []
+                for a, b in windows:
+                    features = np.full((_WINDOW, words.features.shape[1]), _PADDING, "<i4")
+                    features[: b - a] = words.features[a:b]
+                    own.append((features.tobytes(), labels[a:b].tobytes().ljust(_WINDOW, bytes([OUTSIDE]))))
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in own], pa.binary()) for i in (0, 1)], ["features", "labels"])
 
-    found = texts.mapInArrow(run, "features binary, labels binary").distinct().toArrow()
+    found = texts.mapInArrow(run, "features binary, labels binary").distinct().orderBy(F.xxhash64("features"), "labels").limit(WINDOWS).toArrow()
     features = np.frombuffer(b"".join(found.column("features").to_pylist()), "<i4").reshape(found.num_rows, _WINDOW, -1) if found.num_rows else np.zeros((0, _WINDOW, 6), int)
     labels = np.frombuffer(b"".join(found.column("labels").to_pylist()), np.int8).reshape(found.num_rows, _WINDOW)
     return fit(features, labels)

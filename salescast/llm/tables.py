@@ -18,10 +18,14 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-#: Rows that may be broadcast.
+#: Rows that may be broadcast, or elements of their arrays.
 BROADCAST_ROWS = 500_000
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Marked for broadcast if it has few enough rows; else a join shuffles both sides. Counts the rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small(df: DataFrame, array: str | None = None) -> DataFrame:
+    """Marked for broadcast if it has few enough rows; else a join shuffles both sides. Counts the rows.
+
+    For rows that hold an `array` of any length, its elements are counted instead.
+    """
+    count = df.agg(F.sum(F.size(array) + 1)).first()[0] or 0 if array else df.count()
+    return F.broadcast(df) if count <= BROADCAST_ROWS else df
