@@ -102,13 +102,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     for width in (*WIDTHS[1:], 0):
         ranges = settled(ranges)
         # What joins the ranges is settled first: then a passage that stands in very many texts can be split over tasks.
-        again = small(settled(ranges.groupBy("core").agg(F.count("*").alias("m")).where("m > 1").select("core")))
+        again = settled(ranges.groupBy("core").agg(F.count("*").alias("m")).where("m > 1").select("core"))
         ranges = settled(ranges.join(again, "core"))
         whole = (F.col("hull") != 0) & (F.col("n") > 1)
         counts = ranges.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")).withColumn("whole", whole)
         cores = counts.groupBy("core").agg(F.bool_and("whole").alias("done"))
-        kept = settled(counts.join(cores, "core"))
-        judged = settled(ranges.join(small(kept.select("core", "hull", "whole")), ["core", "hull"]).select("row", "first", "last", "whole"))
+        kept = settled(counts.join(cores, "core").select("core", "hull", "one", "whole", "done"))
+        judged = settled(ranges.join(kept.select("core", "hull", "whole"), ["core", "hull"]).select("row", "first", "last", "whole"))
         spans = judged.where("whole").select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
         found = spans if found is None else found.unionByName(spans)
         if width:

@@ -18,14 +18,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-#: Rows that may be broadcast, or elements of their arrays.
-BROADCAST_ROWS = 500_000
+#: Rows of numbers that may be broadcast; and elements of arrays, at about 32 bytes each.
+BROADCAST_ROWS, BROADCAST_ELEMENTS = 500_000, 4_000_000
 
 
 def small(df: DataFrame, array: str | None = None) -> DataFrame:
-    """Marked for broadcast if it has few enough rows; else a join shuffles both sides. Counts the rows.
+    """Marked for broadcast if it is small enough; else a join shuffles both sides. Counts the rows.
 
     For rows that hold an `array` of any length, its elements are counted instead.
     """
-    count = df.agg(F.sum(F.size(array) + 1)).first()[0] or 0 if array else df.count()
-    return F.broadcast(df) if count <= BROADCAST_ROWS else df
+    if array:
+        fits = (df.agg(F.sum(F.size(array) + 1)).first()[0] or 0) <= BROADCAST_ELEMENTS
+    else:
+        fits = df.count() <= BROADCAST_ROWS
+    return F.broadcast(df) if fits else df
