@@ -7,7 +7,9 @@ buckets) goes to the executors, which score whole texts in numpy batches.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,16 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.tables import read_table
-from salescast.llm.textarrays import LOWER, blocks
+from salescast.llm.textarrays import blocks
 
 ORDERS = (1, 2, 3)
 BITS = 16
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
-#: Digits, punctuation and controls count as one kind of gap; a gap of any length as a single mark.
-_CHARS = LOWER.copy()
-_CHARS[[c for c in range(128) if not chr(c).isalpha()]] = 0x20
+GAP = 0x20
 
 
 class LanguageModel(NamedTuple):
@@ -34,19 +34,43 @@ class LanguageModel(NamedTuple):
     log_probability: np.ndarray  # languages x (buckets + 1); the last bucket is for n-grams that cross texts
 
 
-def _ngrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each order, the bucket of the n-gram that starts at each byte."""
-    chars = np.concatenate([_CHARS[data], np.zeros(max(ORDERS), np.uint8)]).astype(np.uint32)
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For the first two Unicode planes: letters in lower case, marks as they are, all else as a gap."""
+    table = np.full(0x20000, GAP, np.uint32)
+    for code in range(table.size):
+        char = chr(code)
+        if unicodedata.category(char)[0] in "LM":
+            small = char.lower()
+            table[code] = ord(small) if len(small) == 1 else code
+    return table
+
+
+def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts with a gap of any length as one, and each text's start; the last offset is the end."""
+    codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    offsets = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    table = _letters()
+    codes = np.where(codes < table.size, table[np.minimum(codes, table.size - 1)], codes)
+    kept = np.ones(codes.size, bool)
+    kept[1:] = (codes[1:] != GAP) | (codes[:-1] != GAP)
+    kept[offsets[:-1][np.diff(offsets) > 0]] = True
+    return codes[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
+def _ngrams(codes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """For each order, the bucket of the n-gram that starts at each character."""
+    padded = np.concatenate([codes, np.zeros(max(ORDERS), np.uint32)])
     ends = np.unique(offsets[1:][np.diff(offsets) > 0])
     for order in ORDERS:
-        gram = np.full(data.size, order, np.uint32)
+        gram = np.full(codes.size, order, np.uint32)
         for place in range(order):
-            gram = gram * np.uint32(257) + chars[place : place + data.size]
+            gram = gram * np.uint32(16777619) + padded[place : place + codes.size]
         buckets = (gram * np.uint32(2654435761)) >> np.uint32(32 - BITS)
         for back in range(1, order):
             buckets[np.maximum(ends - back, 0)] = 1 << BITS
         if order == 1:
-            buckets[chars[: data.size] == 0x20] = 1 << BITS
+            buckets[codes == GAP] = 1 << BITS
         yield buckets
 
 
@@ -56,13 +80,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in blocks(batch):
             languages = np.array(rows.column("lang").to_pylist(), dtype=object)
-            of_byte = np.repeat(np.arange(rows.num_rows), np.diff(offsets))
-            grams = list(_ngrams(data, offsets))
+            codes, offsets = _characters(data, offsets)
+            of_character = np.repeat(np.arange(rows.num_rows), np.diff(offsets))
+            grams = list(_ngrams(codes, offsets))
             for language in set(languages):
                 own = languages == language
                 texts[language] = texts.get(language, 0) + int(own.sum())
                 total = counts.setdefault(language, np.zeros((1 << BITS) + 1, np.int64))
-                mask = own[of_byte]
+                mask = own[of_character]
                 for buckets in grams:
                     total += np.bincount(buckets[mask], minlength=total.size)
     for language, total in counts.items():
@@ -103,11 +128,12 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
         names = np.array([*languages, UNKNOWN], dtype=object)
         for batch in batches:
             for rows, data, offsets in blocks(batch):
+                codes, offsets = _characters(data, offsets)
                 total = np.zeros((len(languages), rows.num_rows)) + prior[:, None]
                 filled = np.diff(offsets) > 0
-                for buckets in _ngrams(data, offsets):
+                for buckets in _ngrams(codes, offsets):
                     for i, own in enumerate(log_probability):
-                        if data.size:
+                        if codes.size:
                             total[i, filled] += np.add.reduceat(own[buckets], offsets[:-1][filled])
                 known = rows.column("_letters").to_numpy(zero_copy_only=False) & bool(languages)
                 best, chance = np.full(rows.num_rows, len(languages)), np.zeros(rows.num_rows)

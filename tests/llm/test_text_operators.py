@@ -111,6 +111,20 @@ def test_language_of_held_out_texts(spark):
     assert {(r["lang_pred"], r["score"]) for r in odd} == {("und", 0.0)}
 
 
+def test_languages_that_share_a_script(spark):
+    """Letters beyond ASCII count as letters, in either case, and a text's neighbours in its batch don't matter."""
+    parts = {"aa": ["при", "ова", "ниј", "ста"], "bb": ["път", "ова", "ата", "съм"], "cc": ["今日", "日本", "は本", "です"], "dd": ["今天", "日本", "是本", "中国"]}
+    rng = random.Random(2)
+    rows = [(i, "  ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(15)), lang) for i in range(60) for lang in parts]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string")
+    model = language.train(docs.where("doc_id < 40"))
+    new = [(i, text.upper() if i % 2 else text, lang) for i, text, lang in rows if i >= 40]
+    found = language.identify(spark.createDataFrame(new, DOCS + ", lang string"), model, ["doc_id", "lang"]).collect()
+    assert len(found) == 80 and all(r["lang"] == r["lang_pred"] for r in found)
+    alone = language.identify(spark.createDataFrame(new[:1], DOCS + ", lang string"), model, ["doc_id", "lang"]).collect()
+    assert alone == [r for r in found if (r["doc_id"], r["lang"]) == (new[0][0], new[0][2])]
+
+
 def test_toxic_words_in_disguise(spark):
     texts = [(i, " ".join(prose(1000 + i, 30) + (["grumblox"] if i % 3 == 0 else []))) for i in range(240)]
     lexicon = toxicity.learn(spark.createDataFrame(texts, DOCS), spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in texts], "doc_id long, toxic int"))
