@@ -1,4 +1,4 @@
-"""How a saved model does month by month, to decide when to fit it again."""
+"""How a saved model does month by month, and why it predicts what it does."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.columns import month_index
+from salescast.operators.contributions import explained
 from salescast.operators.metrics import ape
-from salescast.operators.tuning import DEFAULT_SEED
+from salescast.operators.tuning import DEFAULT_SEED, finite_predictions
 from salescast.plans.exploration import build_daily_fact_frame
-from salescast.plans.features import LABEL, TEST_FROM, fit_feature_model
+from salescast.plans.features import FEATURE_INPUTS, LABEL, MONTH_KEY, TEST_FROM, fit_feature_model
 from salescast.plans.forecasting import last_month_index
 from salescast.plans.modeling import train_model
 from salescast.sources.storage import checkpointed, fresh_dir, write_once
@@ -50,6 +51,15 @@ def watched_months(model: RandomForestRegressionModel, table: DataFrame) -> Data
     return errors.join(drift(known), ["year", "month"])
 
 
+def forest_and_features(spark: SparkSession, data_dir: str, models_dir: str | None, run_dir: str, seed: int) -> tuple[str, DataFrame]:
+    """Where the saved forest is, and the feature table it reads. Without ``models_dir``, a forest is trained and saved first."""
+    fact = build_daily_fact_frame(spark, data_dir)
+    if models_dir:
+        return f"{models_dir}/forest/model", checkpointed(PipelineModel.load(f"{models_dir}/feature_model").transform(fact))
+    _, table = fit_feature_model(fact)
+    return train_model(spark, "forest", table, seed=seed, run_dir=f"{run_dir}/forest").model_path, table
+
+
 def monitor_saved_model(spark: SparkSession, data_dir: str, models_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Follow the saved forest through the complete months of the test years, and write the table.
 
@@ -57,13 +67,22 @@ def monitor_saved_model(spark: SparkSession, data_dir: str, models_dir: str | No
     fitted then; without it, a forest is trained on the daily feed and saved first.
     """
     run_dir = fresh_dir(spark, "monitoring")
-    fact = build_daily_fact_frame(spark, data_dir)
-    if models_dir:
-        table = checkpointed(PipelineModel.load(f"{models_dir}/feature_model").transform(fact))
-    else:
-        models_dir = f"{run_dir}/models"
-        _, table = fit_feature_model(fact)
-        train_model(spark, "forest", table, seed=seed, run_dir=f"{models_dir}/forest")
-    model = RandomForestRegressionModel.load(f"{models_dir}/forest/model")
+    path, table = forest_and_features(spark, data_dir, models_dir, run_dir, seed)
     complete = table.where(month_index() <= last_month_index(spark, data_dir))
-    return spark.read.parquet(write_once(watched_months(model, complete), f"{run_dir}/months"))
+    return spark.read.parquet(write_once(watched_months(RandomForestRegressionModel.load(path), complete), f"{run_dir}/months"))
+
+
+def explain_forest_predictions(spark: SparkSession, data_dir: str, models_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How far each input raised or lowered the saved forest's prediction of every test month, on the log scale.
+
+    A prediction is ``base``, the same for all months, plus the ``by_`` columns. The table
+    is written. ``models_dir`` is as for ``monitor_saved_model``.
+    """
+    run_dir = fresh_dir(spark, "explanations")
+    path, table = forest_and_features(spark, data_dir, models_dir, run_dir, seed)
+    scored = finite_predictions(RandomForestRegressionModel.load(path).transform(table.where(F.col("year") >= TEST_FROM)))
+    # The work per row is large and the rows are few, so they are dealt to all cores.
+    rows = scored.select(*MONTH_KEY, "prediction", *[c for c in FEATURE_INPUTS if c not in MONTH_KEY])
+    rows = rows.repartition(spark.sparkContext.defaultParallelism, *MONTH_KEY)
+    found = explained(rows, spark.read.parquet(f"{path}/data"), FEATURE_INPUTS, [*MONTH_KEY, "prediction"])
+    return spark.read.parquet(write_once(found, f"{run_dir}/explained"))
