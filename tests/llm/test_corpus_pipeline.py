@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from salescast.llm import secrets
+from salescast.llm import secrets, toxicity
 
 
 def test_every_stage_takes_effect(spark, sf_mid):
@@ -16,7 +16,9 @@ def test_every_stage_takes_effect(spark, sf_mid):
         assert docs.columns == documents.columns, name
         kept.append({r["doc_id"]: r["text"] for r in docs.collect()})
     start, clean, single, unleaked, redacted = kept
-    # With a few dozen toxic labels the lexicon knows the commonest words, and so finds most toxic documents but not all.
+    # About one document in twenty is labelled toxic at random. Those stay, but none that holds a word of the lexicon.
+    lexicon = toxicity.learn(documents, spark.read.parquet(f"{sf_mid}/labels.parquet"))
+    assert lexicon.weights and not [i for i in toxic & set(clean) if any(word.startswith(tuple(lexicon.weights)) for word in toxicity.fold(clean[i]).split())]
     assert len(toxic & set(clean)) < len(toxic & set(start)) / 2 and len(start) - len(clean) <= 2 * len(toxic & set(start)) + 20
     assert len(set(single.values())) == len(single) and set(clean.values()) >= set(single.values())
     held = {i for i, text in single.items() if any(item in text for item in items)}
