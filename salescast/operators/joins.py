@@ -8,7 +8,7 @@ step, so conflicting rows meet only once per key.
 The daily fact joins current sales rows to the calendar (a broadcast of a
 bounded, one-row-per-day table) and to the resolved prices on
 ``(store_id, item_id, wm_yr_wk)``. Both sides of the price join grow with the
-data, so it is left to a shuffle join on that fine-grained key; a store that
+data, so both are shuffled on that fine-grained key; a store that
 holds a large share of rows is spread over items and weeks.
 """
 
@@ -25,16 +25,26 @@ PRICE_KEY = ["store_id", "item_id", "wm_yr_wk"]
 BROADCAST_ROWS = 500_000
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """A lookup table that grows with the data, marked so that joins shuffle it.
+
+    Spark judges a table by the size of its files. Weekly prices compress to
+    less than a byte a row, so millions of them would pass for a small table and be
+    gathered in the driver's memory.
+    """
+    return lookup.hint("merge")
+
+
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
-    """A stored lookup table, marked for broadcast if it has few enough rows. Counts the rows."""
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+    """A stored lookup table, marked for broadcast if it has few enough rows, else for a shuffle. Counts the rows."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else shuffled(lookup)
 
 
 def weekly_price(prices: DataFrame) -> DataFrame:
     """One price per ``(store_id, item_id, wm_yr_wk)``: the smallest non-NULL
     positive ``sell_price`` of the key; keys without one are dropped."""
     usable = prices.where(F.col("sell_price") > 0)
-    return usable.groupBy(*PRICE_KEY).agg(F.min("sell_price").alias("sell_price"))
+    return shuffled(usable.groupBy(*PRICE_KEY).agg(F.min("sell_price").alias("sell_price")))
 
 
 def priced_days(rows: DataFrame, prices: DataFrame) -> DataFrame:

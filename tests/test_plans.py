@@ -51,3 +51,11 @@ def test_deduplication_limits_each_task_before_the_shuffle(spark, sf_small):
     plan = physical(exploration.store_row_counts(spark, sf_small))
     assert plan.count("WindowGroupLimit") >= 2
     assert "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("query", [
+    exploration.build_daily_fact_frame, exploration.store_summary, rollups.top_items_by_revenue, rollups.monthly_revenue,
+], ids=lambda q: q.__name__)
+def test_weekly_prices_are_never_gathered_for_a_broadcast(spark, sf_small, query):
+    joins = [line for line in physical(query(spark, sf_small)).splitlines() if "Join" in line and "item_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
