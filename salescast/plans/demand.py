@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.columns import safe_ratio, snap_for_state, state_of_store
+from salescast.operators.joins import shuffled
 from salescast.operators.validation import clean_prices, tag_prices
 from salescast.plans.common import CURRENT_ROWS_SQL, current_daily, latest_sales_date
 from salescast.sources.tables import read_calendar, read_sell_prices
@@ -272,7 +273,7 @@ FROM (SELECT DISTINCT id FROM cur) i LEFT JOIN b USING (id)
 def clean_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated prices: one usable price per store, item and week."""
     tagged = tag_prices(read_sell_prices(spark, data_dir), read_calendar(spark, data_dir))
-    return clean_prices(tagged)
+    return shuffled(clean_prices(tagged))
 
 
 # DuckDB: validated prices, one row per key with its smallest usable price.
