@@ -302,7 +302,7 @@ def promo_uplift(spark: SparkSession, data_dir: str, ratio: float = PROMO_PRICE_
         "store_id", "item_id", "wm_yr_wk", (F.col("sell_price") <= ratio * F.col("regular_price")).alias("promo")
     )
     rows = current_daily(spark, data_dir, columns=("item_id", "dept_id", "sales"), calendar_columns=("wm_yr_wk",))
-    tagged = rows.join(status, ["store_id", "item_id", "wm_yr_wk"], "inner")
+    tagged = rows.join(shuffled(status), ["store_id", "item_id", "wm_yr_wk"], "inner")
     agg = tagged.groupBy("dept_id").agg(
         F.avg(F.when(F.col("promo"), F.col("units"))).alias("promo_mean"),
         F.avg(F.when(~F.col("promo"), F.col("units"))).alias("regular_mean"),
