@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from salescast.plans import demand, exploration, monthly, quality, rollups
+from salescast.operators.validation import clean_prices, current_sales, tag_prices, tag_sales
+from salescast.plans import demand, endtoend, exploration, monthly, quality, rollups
+from salescast.sources.tables import read_calendar, read_daily_sales, read_sell_prices
 
 
 def physical(df) -> str:
@@ -59,3 +61,12 @@ def test_deduplication_limits_each_task_before_the_shuffle(spark, sf_small):
 def test_weekly_prices_are_never_gathered_for_a_broadcast(spark, sf_small, query):
     joins = [line for line in physical(query(spark, sf_small)).splitlines() if "Join" in line and "item_id" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_stored_prices_of_a_whole_run_are_not_broadcast_either(spark, sf_small, tmp_path):
+    calendar = read_calendar(spark, sf_small)
+    clean_prices(tag_prices(read_sell_prices(spark, sf_small), calendar)).write.parquet(str(tmp_path / "prices"))
+    daily = current_sales(tag_sales(read_daily_sales(spark, sf_small), calendar))
+    fact = endtoend.clean_daily_fact(daily, calendar, spark.read.parquet(str(tmp_path / "prices")))
+    joins = [line for line in physical(fact).splitlines() if "Join" in line and "item_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
