@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salescast.operators.validation import clean_prices, current_sales, tag_prices, tag_sales
+from salescast.operators.validation import clean_prices, current_sales, monthly_sales, tag_prices, tag_sales
 from salescast.plans import demand, endtoend, exploration, monthly, quality, rollups
 from salescast.sources.tables import read_calendar, read_daily_sales, read_sell_prices
 
@@ -70,3 +70,10 @@ def test_stored_prices_of_a_whole_run_are_not_broadcast_either(spark, sf_small,
     fact = endtoend.clean_daily_fact(daily, calendar, spark.read.parquet(str(tmp_path / "prices")))
     joins = [line for line in physical(fact).splitlines() if "Join" in line and "item_id" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_ingestion_shuffles_records_once(spark, sf_small):
+    """Choosing each day's record and writing the months share one shuffle."""
+    plan = physical(monthly_sales(tag_sales(read_daily_sales(spark, sf_small), read_calendar(spark, sf_small))))
+    shuffles = [line for line in plan.splitlines() if "Exchange " in line and "BroadcastExchange" not in line]
+    assert len(shuffles) == 1 and "rangepartitioning(year" in shuffles[0]
