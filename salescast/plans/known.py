@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from salescast.functions.columns import clamped_units, store_of_listing, utc_date
 from salescast.operators.cleaning import calendar_days
-from salescast.operators.series import SERIES_KEYS, calendar_lags
+from salescast.operators.series import SERIES_KEYS, calendar_lags, fill_months, last_complete_month
 from salescast.operators.tuning import DEFAULT_SEED, FOREST_DEFAULT, make_forest, stable_order
 from salescast.plans.features import TEST_FROM
-from salescast.plans.monthly import FILLED_SQL, fill_missing_months
+from salescast.plans.monthly import FILLED_SQL
 from salescast.sources.storage import fresh_dir, write_once
 from salescast.sources.tables import read_calendar, read_daily_sales
 
@@ -24,10 +24,11 @@ INPUTS = ["month", "level", "change_2", "change_3"]
 
 
 def units_as_known(sales: DataFrame, calendar: DataFrame, trained_on: str) -> DataFrame:
-    """Monthly units as known on the first day of the month 1, 2 and 3 months later, and on the day ``trained_on``.
+    """Monthly units now (``units``), as known on the first day of the month 1, 2 and 3 months later, and on the day ``trained_on``.
 
     Each listing day counts with its latest record loaded by then. One grouping finds the
-    records of all four days, so the feed is shuffled once. ``known_at_training`` is NULL if nothing was known.
+    records of all these days, and the feed is shuffled once, as plain records: before it
+    there is little to sum up. ``known_at_training`` is NULL if nothing was known; ``latest`` is the month's latest day with a record.
     """
     loaded = utc_date("loaded_at")
     records = sales.select("id", "item_id", "dept_id", "d", "sales", "loaded_at", "record_id").where("d IS NOT NULL")
@@ -36,15 +37,16 @@ def units_as_known(sales: DataFrame, calendar: DataFrame, trained_on: str) -> Da
     )
     dates = {f"known_{k}": F.add_months(F.trunc("date", "month"), k) for k in LAGS} | {"known_at_training": F.lit(trained_on).cast("date")}
     known = [F.max_by("_units", F.when(loaded <= date, F.col("_order"))).alias(name) for name, date in dates.items()]
-    per_day = records.groupBy("id", "d").agg(F.max_by(F.struct("item_id", "dept_id", "year", "month"), "_order").alias("r"), *known)
+    now = F.max_by(F.struct("item_id", "dept_id", "year", "month", "date", F.col("_units").alias("units")), "_order")
+    per_day = records.repartition("id", "d").groupBy("id", "d").agg(now.alias("r"), *known)
     return per_day.select("id", "r.*", *dates).groupBy(store_of_listing().alias("store_id"), "dept_id", "year", "month").agg(
-        *[F.sum(name).cast("bigint").alias(name) for name in dates]
+        *[F.sum(name).cast("bigint").alias(name) for name in ["units", *dates]], F.max("date").alias("latest")
     )
 
 
 def with_known_lags(filled: DataFrame, known: DataFrame) -> DataFrame:
     """Every series and month with the units of the three months before it, as known on its first day."""
-    rows = filled.join(known, [*SERIES_KEYS, "year", "month"], "left")
+    rows = filled.join(known.drop("units"), [*SERIES_KEYS, "year", "month"], "left")
     for k in LAGS:
         rows = calendar_lags(rows, f"known_{k}", [k]).withColumn(f"lag_{k}", F.coalesce(f"lag_{k}", F.lit(0)))
     return rows.select(*SERIES_KEYS, "year", "month", *[f"lag_{k}" for k in LAGS], "units", "known_at_training")
@@ -67,7 +69,9 @@ def train_on_known_figures(spark: SparkSession, data_dir: str, seed: int = DEFAU
     """
     run_dir = run_dir or fresh_dir(spark, "known_figures")
     known = units_as_known(read_daily_sales(spark, data_dir), read_calendar(spark, data_dir), f"{TEST_FROM}-01-01")
-    rows = with_known_lags(fill_missing_months(spark, data_dir), known)
+    known = spark.read.parquet(write_once(known, f"{run_dir}/known"))
+    last = last_complete_month(known.agg(F.max("latest")).first()[0])
+    rows = with_known_lags(fill_months(known.select(*SERIES_KEYS, "year", "month", "units"), last), known)
     rows = spark.read.parquet(write_once(rows, f"{run_dir}/months"))
 
     # A series begins with its first month known at training time: later records add no row.

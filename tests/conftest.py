@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from salescast.sources import tables
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -47,3 +49,16 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def tables_read(monkeypatch) -> list[str]:
+    """The names of the input tables read so far, one for each time."""
+    names, read = [], tables.read_table
+
+    def noted(spark, data_dir, name, *args, **kwargs):
+        names.append(name)
+        return read(spark, data_dir, name, *args, **kwargs)
+
+    monkeypatch.setattr(tables, "read_table", noted)
+    return names

@@ -41,3 +41,8 @@ def test_later_records_change_no_forecast(spark, sf_small, tmp_path):
     early = [k for k in before if k[2:] <= (2016, 3)]
     assert early and all(inputs(before[k]) == inputs(after[k]) for k in early)
     assert any(inputs(before[k]) != inputs(after[k]) for k in before if k[2:] == (2016, 4))
+
+
+def test_the_feed_is_read_once(spark, sf_small, tables_read):
+    assert train_on_known_figures(spark, sf_small).count()
+    assert tables_read.count("daily_sales") == 1
