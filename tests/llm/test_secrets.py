@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import string
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from salescast.llm import secrets
+from salescast.llm import secrets, textarrays
 
 DOCS = "doc_id long, text string"
 
@@ -38,3 +41,19 @@ def test_the_number_of_windows_is_bounded(spark, monkeypatch):
     rng = random.Random(7)
     secrets.learn(spark.createDataFrame([(i, f"token: {key(rng)} " * 5) for i in range(30)], DOCS))
     assert seen == [((7, 24), (7, 24))]
+
+
+def test_large_batches_take_little_memory():
+    """A batch of 6 MB of text is worked on in parts, so that memory doesn't follow from the batch's size."""
+    rng = random.Random(7)
+    text = " ".join("".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(1000))
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * 1000)], ["text"])
+    field = secrets.fit(np.zeros((0, 24, 6), int), np.zeros((0, 24), int))
+    textarrays._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        found = [spans for _, data, offsets in textarrays.blocks(batch) for spans in secrets.text_spans(data, offsets, field)]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [[]] * 1000 and most < 80e6
