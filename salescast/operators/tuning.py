@@ -87,6 +87,7 @@ def boosted_settings(n: int = BOOSTED_TRIALS, seed: int = DEFAULT_SEED) -> list[
 
 
 def make_forest(setting: dict, features: str, label: str, seed: int) -> RandomForestRegressor:
+    """An unfitted forest. Executors remember each row's tree nodes; else every step sends them all trees grown so far."""
     return RandomForestRegressor(
         featuresCol=features,
         labelCol=label,
@@ -95,6 +96,7 @@ def make_forest(setting: dict, features: str, label: str, seed: int) -> RandomFo
         numTrees=setting["num_trees"],
         maxBins=setting["max_bins"],
         subsamplingRate=setting["subsampling_rate"],
+        cacheNodeIds=True,
         seed=seed,
     )
 

@@ -7,9 +7,11 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from salescast.operators.learners import TunedBoostedTrees, TunedForest
+from salescast.operators.tuning import FOREST_DEFAULT, make_forest
 from salescast.plans.refresh import interval_widths
 
 
@@ -37,3 +39,12 @@ def test_interval_width_is_the_smallest_miss_that_covers_enough(spark):
     tested = spark.createDataFrame(made, "step int, actual_units bigint, forecast double")
     widths = {r.step: (r.width and round(r.width, 9), r.residuals) for r in interval_widths(tested, horizon=4).collect()}
     assert widths == {1: (0.4, 5), 2: (0.4, 0), 3: (0.7, 1), 4: (0.7, 0)}
+
+
+def test_forest_keeps_tree_nodes_with_the_rows(spark):
+    """Sending all trees to the executors at every step fills the driver; where the nodes are kept must not change the forest."""
+    rows = spark.range(200).selectExpr("array(double(id % 7), double(id % 11)) AS x", "double(id % 7 + id % 3) AS y")
+    rows = rows.select(array_to_vector("x").alias("features"), "y").coalesce(1)
+    forest = make_forest(FOREST_DEFAULT, "features", "y", 1)
+    assert forest.getCacheNodeIds()
+    assert forest.fit(rows).toDebugString.split("\n")[1:] == forest.copy({forest.cacheNodeIds: False}).fit(rows).toDebugString.split("\n")[1:]
